@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) that states what some jobs return.
+
+Each file ``<job>.sql`` computes the job's result over tables registered as
+views under their own names; the tests compare the Spark jobs with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
