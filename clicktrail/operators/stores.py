@@ -101,7 +101,8 @@ def upsert_attribution(store: DataFrame, fresh: DataFrame, run_date, today) -> D
     )
     stored_ids = store.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
     added = (
-        f.join(stored_ids, "transaction_id", "left_anti")
+        f.where(F.col("transaction_id").isNotNull())
+        .join(stored_ids, "transaction_id", "left_anti")
         .unionByName(f.where(F.col("transaction_id").isNull()))
         .withColumn("last_updated_date", today_lit)
     )
