@@ -442,6 +442,152 @@ FROM (
 )"""
 
 
+# Data-quality report: one row per rule that reports.
+def _validation(compat: bool, table: str = "web_events", calendar: str | None = None) -> str:
+    dup_key = (
+        "(SELECT count(*) - count(DISTINCT pkey) FROM base)"
+        if compat
+        else "(SELECT count(pkey) - count(DISTINCT pkey) FROM base)"
+    )
+    client_filter = "" if compat else "WHERE uc IS NOT NULL"
+    if calendar is None:
+        calendar = """SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-02-23', DATE '2025-03-09', INTERVAL 1 DAY) t(d)"""
+    if compat:
+        days = """SELECT CAST(timezone('UTC', ts) AS DATE) AS day, sum(rev) AS revenue
+                  FROM base WHERE event_name = 'checkout_completed' AND ts IS NOT NULL GROUP BY 1"""
+    else:
+        days = f"""SELECT c.day, coalesce(sum(b.rev), 0) AS revenue FROM ({calendar}) c
+                  LEFT JOIN base b ON CAST(timezone('UTC', b.ts) AS DATE) = c.day AND b.event_name = 'checkout_completed'
+                  GROUP BY c.day"""
+    ooo = (
+        "0"
+        if compat
+        else """(SELECT count(*) FROM (SELECT ts, lag(ts) OVER (PARTITION BY uc ORDER BY source_file, source_line) AS p
+             FROM base WHERE uc IS NOT NULL AND ts IS NOT NULL) WHERE ts < p)"""
+    )
+    return f"""WITH base AS (
+  SELECT *, coalesce(client_id, clientId) AS uc,
+    CASE WHEN json_valid(event_data) THEN TRY_CAST(json_extract_string(event_data, '$.revenue') AS DECIMAL(18,4)) END AS rev
+  FROM {table}
+),
+t AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE pkey IS NULL) AS null_key,
+    count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+    count(*) FILTER (WHERE event_name IS NULL) AS null_name,
+    count(*) FILTER (WHERE client_id IS NULL AND clientId IS NULL) AS null_client,
+    count(*) FILTER (WHERE referrer IS NULL) AS null_ref,
+    count(*) FILTER (WHERE ts > TIMESTAMPTZ '2025-03-10 00:00:00+00' OR ts < TIMESTAMPTZ '2024-03-09 00:00:00+00') AS bad_ts,
+    (epoch_us(max(ts)) - epoch_us(min(ts))) / 86400e6 AS span_days,
+    (epoch_us(TIMESTAMPTZ '2025-03-09 00:00:00+00') - epoch_us(max(ts))) / 3.6e9 AS age_hours,
+    count(*) FILTER (WHERE event_data IS NOT NULL AND NOT json_valid(event_data)) AS bad_json,
+    count(*) FILTER (WHERE event_name = 'checkout_completed' AND rev <= 0) AS bad_rev,
+    count(*) FILTER (WHERE regexp_matches(user_agent, '(bot|crawler|spider|googlebot|ahrefs)', 'i')) AS bots
+  FROM base
+),
+shares AS (
+  SELECT *, null_ts / n AS s_ts, null_name / n AS s_name, null_client / n AS s_client, null_ref / n AS s_ref,
+    bots / n AS s_bot FROM t
+),
+dups AS (
+  SELECT coalesce(sum(c) FILTER (WHERE c > 1), 0) AS d FROM (
+    SELECT count(*) AS c FROM base
+    GROUP BY client_id, clientId, ts, event_name,
+      CASE WHEN json_valid(event_data) THEN 'j' || json(event_data)::VARCHAR ELSE 't' || event_data END)
+),
+names AS (
+  SELECT count(*) AS k, string_agg(event_name, ', ' ORDER BY event_name) AS txt FROM (
+    SELECT DISTINCT event_name FROM base WHERE event_name IS NOT NULL AND event_name NOT IN
+      ('page_viewed', 'email_filled_on_popup', 'product_added_to_cart', 'checkout_started', 'checkout_completed'))
+),
+days AS ({days}),
+ratios AS (
+  SELECT day, revenue, revenue / lag(revenue) OVER (ORDER BY day) AS r FROM days
+),
+rev AS (
+  SELECT count(*) FILTER (WHERE revenue <= 0) AS zero,
+    count(*) FILTER (WHERE r < 0.5 AND r IS NOT NULL AND isfinite(r)) AS drops,
+    string_agg(strftime(day, '%Y-%m-%d'), ', ' ORDER BY day) FILTER (WHERE r < 0.5 AND r IS NOT NULL AND isfinite(r)) AS drop_days
+  FROM ratios
+),
+clients AS (
+  SELECT count(*) FILTER (WHERE events > 100) AS heavy,
+    count(*) FILTER (WHERE agents > 1) AS agents,
+    count(*) FILTER (WHERE bought AND NOT carted) AS orphans
+  FROM (SELECT uc, count(*) AS events, count(DISTINCT user_agent) AS agents,
+          coalesce(bool_or(event_name = 'checkout_completed'), false) AS bought,
+          coalesce(bool_or(event_name = 'product_added_to_cart'), false) AS carted
+        FROM base {client_filter} GROUP BY uc)
+),
+gaps AS (
+  SELECT count(*) AS g FROM (
+    SELECT ts - lag(ts) OVER (PARTITION BY uc ORDER BY ts) AS d FROM base WHERE uc IS NOT NULL AND ts IS NOT NULL)
+  WHERE d > INTERVAL '1 day'
+)
+SELECT 'dq_null_key' AS rule_id, 'PK Check' AS check_type, 'Null Pkey' AS issue_description,
+  CAST(null_key AS VARCHAR) AS details, CAST(null_key AS DOUBLE) AS metric, null_key > 0 AS failed FROM t
+UNION ALL SELECT 'dq_duplicate_key', 'PK Check', 'Duplicate Pkey', CAST({dup_key} AS VARCHAR), {dup_key}, true
+  WHERE {dup_key} > 0
+UNION ALL SELECT 'dq_null_timestamp', 'Null Check', 'High nulls in timestamp', printf('%.4f%%', s_ts * 100), s_ts, true
+  FROM shares WHERE s_ts > 0
+UNION ALL SELECT 'dq_null_event_name', 'Null Check', 'High nulls in event_name', printf('%.4f%%', s_name * 100), s_name, true
+  FROM shares WHERE s_name > 0
+UNION ALL SELECT 'dq_null_client', 'Null Check', 'High nulls in unified client IDs',
+  printf('%.4f%%', s_client * 100) || ' (> 10%)', s_client, true FROM shares WHERE s_client > 0.1
+UNION ALL SELECT 'dq_null_referrer', 'Null Check', 'High nulls in referrer', printf('%.4f%%', s_ref * 100), s_ref, true
+  FROM shares WHERE s_ref > 0.5
+UNION ALL SELECT 'dq_duplicate_rows', 'Duplicate Check', 'Duplicate rows (non-PK)', CAST(d AS VARCHAR), d, d > 0 FROM dups
+UNION ALL SELECT 'dq_timestamp_range', 'Format Check', 'Invalid/future timestamps', CAST(bad_ts AS VARCHAR), bad_ts, bad_ts > 0 FROM t
+UNION ALL SELECT 'dq_time_span', 'Format Check', 'Span >14 days', printf('%.4f days', span_days), span_days, true
+  FROM t WHERE span_days > 14
+UNION ALL SELECT 'dq_invalid_json', 'Format Check', 'Invalid JSON in event_data', CAST(bad_json AS VARCHAR), bad_json, bad_json > 0 FROM t
+UNION ALL SELECT 'dq_unexpected_events', 'Constraint Check', 'Invalid event_names', txt, k, k > 0 FROM names
+UNION ALL SELECT 'dq_invalid_revenue', 'Constraint Check', 'Invalid revenues (<= 0)', CAST(bad_rev AS VARCHAR), bad_rev, bad_rev > 0 FROM t
+UNION ALL SELECT 'dq_bot_traffic', 'Bot Check', 'High bot traffic', printf('%.4f%%', s_bot * 100) || ' (' || bots || ' events)', s_bot, true
+  FROM shares WHERE s_bot > 0.05
+UNION ALL SELECT 'dq_zero_revenue_days', 'Anomaly Check', 'Zero/low revenue days', CAST(zero AS VARCHAR), zero, true FROM rev WHERE zero > 0
+UNION ALL SELECT 'dq_revenue_drops', 'Anomaly Check', 'Revenue drops on dates', drop_days, drops, true FROM rev WHERE drops > 0
+UNION ALL SELECT 'dq_freshness', 'Freshness Check', 'Stale data', NULL, age_hours, true FROM t WHERE age_hours > 24
+UNION ALL SELECT 'dq_heavy_clients', 'Outlier Check', 'Excessive events/client (> 100)', CAST(heavy AS VARCHAR), heavy, heavy > 0 FROM clients
+UNION ALL SELECT 'dq_out_of_order', 'Session Check', 'Out-of-order timestamps', CAST({ooo} AS VARCHAR), {ooo}, {ooo} > 0
+UNION ALL SELECT 'dq_large_gaps', 'Session Check', 'Large gaps (> 1 day)', CAST(g AS VARCHAR), g, g > 0 FROM gaps
+UNION ALL SELECT 'dq_inconsistent_agents', 'Session Check', 'Inconsistent user_agents', CAST(agents AS VARCHAR), agents, agents > 0 FROM clients
+UNION ALL SELECT 'dq_orphan_checkouts', 'Session Check', 'Orphan checkouts', CAST(orphans AS VARCHAR), orphans, orphans > 0 FROM clients"""
+
+
+VALIDATE_EVENTS = _validation(False)
+VALIDATE_EVENTS_COMPAT = _validation(True)
+
+_DAY_ROWS = "(SELECT * FROM web_events WHERE source_file LIKE 'events_20250308%')"
+VALIDATE_DAY = _validation(
+    False,
+    table=_DAY_ROWS,
+    calendar="""SELECT CAST(d AS DATE) AS day FROM (
+      SELECT min(CAST(timezone('UTC', ts) AS DATE)) AS a, max(CAST(timezone('UTC', ts) AS DATE)) AS b
+      FROM web_events WHERE source_file LIKE 'events_20250308%'
+        AND CAST(timezone('UTC', ts) AS DATE) BETWEEN DATE '2025-02-23' AND DATE '2025-03-08') x,
+      range(x.a, x.b + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)""",
+)
+
+
+def _rules(sql: str, rule_ids) -> str:
+    ids = ", ".join(f"'{r}'" for r in rule_ids)
+    return f"SELECT * FROM ({sql}) WHERE rule_id IN ({ids})"
+
+
+DQ_KEY_CHECKS = _rules(VALIDATE_EVENTS, ["dq_null_key", "dq_duplicate_key"])
+DQ_NULL_CHECKS = _rules(VALIDATE_EVENTS, ["dq_null_timestamp", "dq_null_event_name", "dq_null_client", "dq_null_referrer"])
+DQ_DUPLICATE_ROWS = _rules(VALIDATE_EVENTS, ["dq_duplicate_rows"])
+DQ_FORMAT_CHECKS = _rules(VALIDATE_EVENTS, ["dq_timestamp_range", "dq_time_span", "dq_invalid_json"])
+DQ_CONSTRAINT_CHECKS = _rules(VALIDATE_EVENTS, ["dq_unexpected_events", "dq_invalid_revenue"])
+DQ_BOT_TRAFFIC = _rules(VALIDATE_EVENTS, ["dq_bot_traffic"])
+DQ_REVENUE_ANOMALIES = _rules(VALIDATE_EVENTS, ["dq_zero_revenue_days", "dq_revenue_drops"])
+DQ_FRESHNESS = _rules(VALIDATE_EVENTS, ["dq_freshness"])
+DQ_HEAVY_CLIENTS = _rules(VALIDATE_EVENTS, ["dq_heavy_clients"])
+DQ_SESSION_CHECKS = _rules(
+    VALIDATE_EVENTS, ["dq_out_of_order", "dq_large_gaps", "dq_inconsistent_agents", "dq_orphan_checkouts"]
+)
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -485,4 +631,17 @@ def reference_queries() -> dict[str, str]:
         "refresh_sessions_compat": REFRESH_SESSIONS_COMPAT,
         "dedupe_events": DEDUPE_EVENTS,
         "enforce_primary_key": ENFORCE_PRIMARY_KEY,
+        "validate_events": VALIDATE_EVENTS,
+        "validate_events_compat": VALIDATE_EVENTS_COMPAT,
+        "validate_day": VALIDATE_DAY,
+        "dq_key_checks": DQ_KEY_CHECKS,
+        "dq_null_checks": DQ_NULL_CHECKS,
+        "dq_duplicate_rows": DQ_DUPLICATE_ROWS,
+        "dq_format_checks": DQ_FORMAT_CHECKS,
+        "dq_constraint_checks": DQ_CONSTRAINT_CHECKS,
+        "dq_bot_traffic": DQ_BOT_TRAFFIC,
+        "dq_revenue_anomalies": DQ_REVENUE_ANOMALIES,
+        "dq_freshness": DQ_FRESHNESS,
+        "dq_heavy_clients": DQ_HEAVY_CLIENTS,
+        "dq_session_checks": DQ_SESSION_CHECKS,
     }
