@@ -37,15 +37,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**_COMMON, quoteAll="false", lineSep="\n").csv(path)
 
 
+# Marker the reader returns for a quoted empty field, so that it can be told
+# apart from an unquoted empty field (NULL) and turned back into ''.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a known schema."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
     opts = dict(_COMMON)
-    opts["emptyValue"] = ""
-    return (
+    opts["emptyValue"] = _EMPTY_MARK
+    df = (
         spark.read.options(**opts, multiLine="true", mode="FAILFAST", enforceSchema="false")
         .schema(schema)
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
 
 
 def export_roundtrip(df: DataFrame, path: str) -> DataFrame:
