@@ -128,17 +128,19 @@ def attribute_purchases(
     lookback: timedelta = ATTRIBUTION_LOOKBACK,
     slicer: TimeSlicer = DEFAULT_SLICER,
     with_key: bool = False,
+    kept: DataFrame | None = None,
 ) -> DataFrame:
     """One row per kept purchase with its first-click and last-click channel.
 
     ``run_date`` keeps only purchases of that UTC day (touches may lie on
     earlier days); ``None`` attributes every day.  ``with_key`` adds the
-    event key (``pkey``) of the kept purchase event.
+    event key (``pkey``) of the kept purchase event.  ``kept`` supplies the
+    kept purchases when they were de-duplicated over a wider set of events.
     """
     if lookback < timedelta(0):
         raise ValueError("lookback must not be negative")
     events = touch_events(staged)
-    kept = kept_purchases(staged)
+    kept = kept_purchases(staged) if kept is None else kept
     if run_date is not None:
         kept = kept.where(F.col("purchase_date") == F.lit(run_date))
     lasts = events.groupBy(CLIENT, "ts").agg(F.max_by("channel", "_o").alias("last_click_channel"))

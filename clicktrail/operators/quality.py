@@ -2,17 +2,25 @@
 
 Each rule yields at most one report row ``(rule_id, check_type,
 issue_description, details, metric, failed)``.  Eleven rules always report;
-the others report only when they fail.  Rules are computed in a few fused
-passes, each an aggregation (map-side combined) over the columns it needs:
-
-1. whole table: key, null, range, JSON, revenue and crawler counts;
-2. per event key: repeated keys;
-3. per duplicate group: rows repeated in ids, time, name and payload;
-4. per unexpected event name;
-5. per day: the revenue calendar with zero days and drops;
-6. per visitor: heavy visitors, several agents, orphan checkouts;
-7. per visitor in delivery order and in time order: out-of-order arrivals
-   and long gaps, via sliced windows with a per-slice carry.
+the others report only when they fail.
+
+The rules are computed from a *mergeable state*: a few partial tables, each
+an aggregation (map-side combined) over the columns it needs.  Partial
+tables of different parts of the data (for example micro-batches of a
+stream) merge into the state of the whole, so the batch report and the
+streaming report share one implementation:
+
+* ``totals``: one row of whole-table counts, minimum and maximum time;
+* ``keys``: rows per event key;
+* ``dups``: rows per (ids, time, name, JSON payload value) group;
+* ``names``: unexpected event names;
+* ``days``: purchase revenue per UTC day;
+* ``clients``: per visitor events, agent range, purchase and cart flags;
+* ``blocks``: per (visitor, file, block of lines) the first and last time,
+  the line range and the out-of-order count inside; consecutive blocks in
+  delivery order give the out-of-order count across blocks;
+* ``islands``: per visitor the runs of events without a gap over the gap
+  threshold (time-sliced windows); merged runs give the long-gap count.
 
 Shares divide by the number of rows; an empty table gives NULL shares.
 """
@@ -114,20 +122,21 @@ def _share(numerator: Column, total: Column) -> Column:
     return F.try_divide(numerator.cast("double"), total.cast("double"))
 
 
-# ---------------------------------------------------------------- pass 1
+# ---------------------------------------------------------------- state
 
+STATE_PARTS = ("totals", "keys", "dups", "names", "days", "clients", "blocks", "islands")
 
-def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
+
+def _totals(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
     as_of = F.lit(cfg.as_of)
     payload = parsed_payload("event_data")
-    both_ids_null = F.col("client_id").isNull() & F.col("clientId").isNull()
     revenue = payload_revenue(payload)
-    agg = raw.agg(
+    return raw.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("pkey").isNull()).alias("null_key"),
         F.count_if(F.col("ts").isNull()).alias("null_ts"),
         F.count_if(F.col("event_name").isNull()).alias("null_name"),
-        F.count_if(both_ids_null).alias("null_client"),
+        F.count_if(F.col("client_id").isNull() & F.col("clientId").isNull()).alias("null_client"),
         F.count_if(F.col("referrer").isNull()).alias("null_ref"),
         F.count_if(
             (F.col("ts") > as_of + F.lit(cfg.future_tolerance)) | (F.col("ts") < as_of - F.lit(cfg.past_tolerance))
@@ -135,11 +144,126 @@ def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
         F.count_if(F.col("event_data").isNotNull() & payload.isNull()).alias("bad_json"),
-        F.count_if(
-            (F.col("event_name") == F.lit(PURCHASE)) & (revenue <= F.lit(cfg.revenue_threshold))
-        ).alias("bad_revenue"),
+        F.count_if((F.col("event_name") == F.lit(PURCHASE)) & (revenue <= F.lit(cfg.revenue_threshold))).alias("bad_revenue"),
         F.count_if(is_crawler("user_agent", cfg.bot_regex)).alias("bots"),
     )
+
+
+def _keys(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("pkey").isNotNull()).groupBy("pkey").agg(F.count(F.lit(1)).alias("c"))
+
+
+DUP_KEYS = ("client_id", "clientId", "ts", "event_name", "_payload")
+
+
+def _dups(raw: DataFrame) -> DataFrame:
+    return raw.groupBy(
+        "client_id", "clientId", "ts", "event_name", canonical_payload("event_data").alias("_payload")
+    ).agg(F.count(F.lit(1)).alias("c"))
+
+
+def _names(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
+    return (
+        raw.where(F.col("event_name").isNotNull() & ~F.col("event_name").isin(*cfg.expected_event_names))
+        .select("event_name")
+        .distinct()
+    )
+
+
+def _days(raw: DataFrame) -> DataFrame:
+    purchases = raw.where((F.col("event_name") == F.lit(PURCHASE)) & F.col("ts").isNotNull())
+    return purchases.groupBy(utc_date("ts").alias("day")).agg(
+        F.sum(payload_revenue(parsed_payload("event_data"))).alias("rev"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def _clients(raw: DataFrame) -> DataFrame:
+    """Per visitor (NULL visitors as one group) events, agent range, flags."""
+    return raw.groupBy(unified_client().alias("client")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("user_agent").alias("ua_min"),
+        F.max("user_agent").alias("ua_max"),
+        F.bool_or(F.col("event_name") == F.lit(PURCHASE)).alias("bought"),
+        F.bool_or(F.col("event_name") == F.lit(ADD_TO_CART)).alias("carted"),
+    )
+
+
+def _visitor_rows(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("unified_client", unified_client()).where(
+        F.col("unified_client").isNotNull() & F.col("ts").isNotNull()
+    )
+
+
+def _blocks(raw: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
+    ev = _visitor_rows(raw).withColumn("_block", line_block("source_line", block_lines))
+    part = ["unified_client", "source_file", "_block"]
+    w = Window.partitionBy(*part).orderBy("source_line")
+    ev = ev.withColumn("_bad", F.coalesce(F.col("ts") < F.lag("ts").over(w), F.lit(False)))
+    return ev.groupBy(*part).agg(
+        F.min("source_line").alias("first_line"),
+        F.max("source_line").alias("last_line"),
+        F.min_by("ts", "source_line").alias("first_ts"),
+        F.max_by("ts", "source_line").alias("last_ts"),
+        F.count_if("_bad").alias("inner"),
+    ).drop("_block")
+
+
+def _islands(raw: DataFrame, gap: timedelta, slicer: TimeSlicer) -> DataFrame:
+    ev = _visitor_rows(raw).select("unified_client", "ts")
+    ev = slicer.slice_of(ev, ["unified_client"], "ts")
+    w = Window.partitionBy("unified_client", "_slice").orderBy("ts")
+    prev = F.lag("ts").over(w)
+    brk = (prev.isNull() | ((F.col("ts") - prev) > F.lit(gap))).cast("int")
+    ev = ev.withColumn("_run", F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return ev.groupBy("unified_client", "_slice", "_run").agg(F.min("ts").alias("start"), F.max("ts").alias("end")).drop(
+        "_slice", "_run"
+    )
+
+
+def quality_state(raw: DataFrame, cfg: QualityConfig = QualityConfig(), slicer: TimeSlicer = DEFAULT_SLICER) -> dict:
+    """Partial tables of the report for ``raw`` (see the module docstring)."""
+    return {
+        "totals": _totals(raw, cfg),
+        "keys": _keys(raw),
+        "dups": _dups(raw),
+        "names": _names(raw, cfg),
+        "days": _days(raw),
+        "clients": _clients(raw),
+        "blocks": _blocks(raw),
+        "islands": _islands(raw, cfg.session_gap_threshold, slicer),
+    }
+
+
+def merge_states(parts: dict) -> dict:
+    """Combine unioned partial tables (of several parts) into whole-data state."""
+    t = parts["totals"]
+    return {
+        "totals": t.agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "null_key", "null_ts", "null_name", "null_client", "null_ref", "bad_ts", "bad_json", "bad_revenue", "bots")],
+            F.min("min_ts").alias("min_ts"),
+            F.max("max_ts").alias("max_ts"),
+        ),
+        "keys": parts["keys"].groupBy("pkey").agg(F.sum("c").alias("c")),
+        "dups": parts["dups"].groupBy(*DUP_KEYS).agg(F.sum("c").alias("c")),
+        "names": parts["names"].distinct(),
+        "days": parts["days"].groupBy("day").agg(F.sum("rev").alias("rev"), F.sum("n").alias("n")),
+        "clients": parts["clients"].groupBy("client").agg(
+            F.sum("events").alias("events"),
+            F.min("ua_min").alias("ua_min"),
+            F.max("ua_max").alias("ua_max"),
+            F.bool_or("bought").alias("bought"),
+            F.bool_or("carted").alias("carted"),
+        ),
+        "blocks": parts["blocks"],
+        "islands": parts["islands"],
+    }
+
+
+# ---------------------------------------------------------------- rules from state
+
+
+def totals_rules(totals: DataFrame, cfg: QualityConfig, rule_ids=None) -> DataFrame:
+    as_of = F.lit(cfg.as_of)
     n = F.col("n")
     s_ts, s_name = _share(F.col("null_ts"), n), _share(F.col("null_name"), n)
     s_client, s_ref = _share(F.col("null_client"), n), _share(F.col("null_ref"), n)
@@ -147,11 +271,13 @@ def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
     span_days = seconds_between("min_ts", "max_ts") / F.lit(86400.0)
     age_hours = hours_between("max_ts", as_of)
     stale = F.lit(cfg.stale_after.total_seconds() / 3600.0)
-    rows = [
-        rule_row("dq_null_key", cfg, F.col("null_key"), _count_text(F.col("null_key")), F.col("null_key") > 0, F.lit(True)),
-        rule_row("dq_null_timestamp", cfg, s_ts, _pct(s_ts), F.lit(True), s_ts > F.lit(cfg.timestamp_null_limit)),
-        rule_row("dq_null_event_name", cfg, s_name, _pct(s_name), F.lit(True), s_name > F.lit(cfg.event_name_null_limit)),
-        rule_row(
+    rows = {
+        "dq_null_key": rule_row("dq_null_key", cfg, F.col("null_key"), _count_text(F.col("null_key")), F.col("null_key") > 0, F.lit(True)),
+        "dq_null_timestamp": rule_row("dq_null_timestamp", cfg, s_ts, _pct(s_ts), F.lit(True), s_ts > F.lit(cfg.timestamp_null_limit)),
+        "dq_null_event_name": rule_row(
+            "dq_null_event_name", cfg, s_name, _pct(s_name), F.lit(True), s_name > F.lit(cfg.event_name_null_limit)
+        ),
+        "dq_null_client": rule_row(
             "dq_null_client",
             cfg,
             s_client,
@@ -159,9 +285,11 @@ def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
             F.lit(True),
             s_client > F.lit(cfg.max_null_pct),
         ),
-        rule_row("dq_null_referrer", cfg, s_ref, _pct(s_ref), F.lit(True), s_ref > F.lit(cfg.referrer_null_limit)),
-        rule_row("dq_timestamp_range", cfg, F.col("bad_ts"), _count_text(F.col("bad_ts")), F.col("bad_ts") > 0, F.lit(True)),
-        rule_row(
+        "dq_null_referrer": rule_row("dq_null_referrer", cfg, s_ref, _pct(s_ref), F.lit(True), s_ref > F.lit(cfg.referrer_null_limit)),
+        "dq_timestamp_range": rule_row(
+            "dq_timestamp_range", cfg, F.col("bad_ts"), _count_text(F.col("bad_ts")), F.col("bad_ts") > 0, F.lit(True)
+        ),
+        "dq_time_span": rule_row(
             "dq_time_span",
             cfg,
             span_days,
@@ -169,11 +297,13 @@ def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
             F.lit(True),
             span_days > F.lit(cfg.max_span.total_seconds() / 86400.0),
         ),
-        rule_row("dq_invalid_json", cfg, F.col("bad_json"), _count_text(F.col("bad_json")), F.col("bad_json") > 0, F.lit(True)),
-        rule_row(
+        "dq_invalid_json": rule_row(
+            "dq_invalid_json", cfg, F.col("bad_json"), _count_text(F.col("bad_json")), F.col("bad_json") > 0, F.lit(True)
+        ),
+        "dq_invalid_revenue": rule_row(
             "dq_invalid_revenue", cfg, F.col("bad_revenue"), _count_text(F.col("bad_revenue")), F.col("bad_revenue") > 0, F.lit(True)
         ),
-        rule_row(
+        "dq_bot_traffic": rule_row(
             "dq_bot_traffic",
             cfg,
             s_bot,
@@ -181,7 +311,7 @@ def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
             F.lit(True),
             s_bot > F.lit(cfg.bot_share_limit),
         ),
-        rule_row(
+        "dq_freshness": rule_row(
             "dq_freshness",
             cfg,
             age_hours,
@@ -189,39 +319,26 @@ def whole_table_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
             F.lit(True),
             age_hours > stale,
         ),
-    ]
-    return _rows(agg, rows)
-
+    }
+    chosen = [r for k, r in rows.items() if rule_ids is None or k in rule_ids]
+    return _rows(totals, chosen)
 
-# ---------------------------------------------------------------- pass 2-4
 
-
-def duplicate_key_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
-    keyed = raw.where(F.col("pkey").isNotNull()).groupBy("pkey").agg(F.count(F.lit(1)).alias("c"))
-    agg = keyed.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("dups"))
-    metric = F.col("dups")
+def key_rules(keys: DataFrame, totals: DataFrame, cfg: QualityConfig) -> DataFrame:
+    agg = keys.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("dups"))
     if cfg.compat:
-        nulls = raw.agg(F.count_if(F.col("pkey").isNull()).alias("nk"))
-        agg = agg.unionByName(nulls.select(F.col("nk").alias("dups"))).agg(F.sum("dups").alias("dups"))
-    row = rule_row("dq_duplicate_key", cfg, metric, _count_text(metric), F.lit(True), metric > 0)
-    return _rows(agg, [row])
+        agg = agg.unionByName(totals.select(F.col("null_key").alias("dups"))).agg(F.sum("dups").alias("dups"))
+    m = F.col("dups")
+    return _rows(agg, [rule_row("dq_duplicate_key", cfg, m, _count_text(m), F.lit(True), m > 0)])
 
 
-def duplicate_row_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
-    groups = raw.groupBy(
-        "client_id", "clientId", "ts", "event_name", canonical_payload("event_data").alias("_payload")
-    ).agg(F.count(F.lit(1)).alias("c"))
-    agg = groups.agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).alias("d"))
+def dup_rules(dups: DataFrame, cfg: QualityConfig) -> DataFrame:
+    agg = dups.agg(F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).alias("d"))
     m = F.col("d")
     return _rows(agg, [rule_row("dq_duplicate_rows", cfg, m, _count_text(m), m > 0, F.lit(True))])
 
 
-def unexpected_event_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
-    names = (
-        raw.where(F.col("event_name").isNotNull() & ~F.col("event_name").isin(*cfg.expected_event_names))
-        .select("event_name")
-        .distinct()
-    )
+def name_rules(names: DataFrame, cfg: QualityConfig) -> DataFrame:
     agg = names.agg(
         F.count(F.lit(1)).alias("k"),
         F.expr("listagg(event_name, ', ') within group (order by event_name)").alias("names"),
@@ -230,56 +347,35 @@ def unexpected_event_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
     return _rows(agg, [rule_row("dq_unexpected_events", cfg, m, F.col("names"), m > 0, F.lit(True))])
 
 
-# ---------------------------------------------------------------- pass 5
-
-
-def daily_revenue(raw: DataFrame, start=None, end=None, bounds=None) -> DataFrame:
-    """Purchase revenue and purchase count per UTC day, 0 on days without any.
+def revenue_days(days_state: DataFrame, cfg: QualityConfig, bounds=None) -> DataFrame:
+    """The revenue calendar the anomaly rules use.
 
-    The calendar runs from ``start`` to ``end``.  When they are None the
-    calendar is derived from the data: the earliest to the latest event date
-    that lies within ``bounds`` (a (first, last) date pair).
+    Default: every date from ``revenue_start`` to ``revenue_end`` (0 on days
+    without purchases).  When those are None the calendar spans the
+    purchase-free dates too, from the earliest to the latest event date
+    within ``bounds`` (given as a one-row table ``a``, ``b``; by default the
+    first and last purchase date).  Compat: only
+    dates with a purchase, with NULL revenue when none is numeric.
     """
-    purchases = raw.where((F.col("event_name") == F.lit(PURCHASE)) & F.col("ts").isNotNull())
-    per_day = purchases.groupBy(utc_date("ts").alias("day")).agg(
-        F.sum(payload_revenue(parsed_payload("event_data"))).alias("_rev"),
-        F.count(F.lit(1)).alias("purchases"),
-    )
-    spark = raw.sparkSession
-    if start is not None and end is not None:
-        calendar = spark.range(1).select(
-            F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day")
+    spark = days_state.sparkSession
+    if cfg.compat:
+        return days_state.select("day", F.col("rev").cast("decimal(28,4)").alias("revenue"))
+    if cfg.revenue_start is not None and cfg.revenue_end is not None:
+        cal = spark.range(1).select(
+            F.explode(F.sequence(F.lit(cfg.revenue_start).cast("date"), F.lit(cfg.revenue_end).cast("date"))).alias("day")
         )
     else:
-        d = utc_date("ts")
-        dated = raw.where(F.col("ts").isNotNull())
-        if bounds is not None:
-            dated = dated.where((d >= F.lit(bounds[0])) & (d <= F.lit(bounds[1])))
-        span = dated.agg(F.min(d).alias("a"), F.max(d).alias("b"))
-        calendar = span.where(F.col("a").isNotNull()).select(F.explode(F.sequence("a", "b")).alias("day"))
-    out = calendar.join(per_day, "day", "left")
-    return out.select(
-        "day",
-        F.coalesce(F.col("_rev"), F.lit(0)).cast("decimal(28,4)").alias("revenue"),
-        F.coalesce(F.col("purchases"), F.lit(0)).cast("long").alias("purchases"),
-    )
-
-
-def daily_revenue_compat(raw: DataFrame) -> DataFrame:
-    """Revenue per UTC date for dates that have a purchase with a time only."""
-    purchases = raw.where((F.col("event_name") == F.lit(PURCHASE)) & F.col("ts").isNotNull())
-    return purchases.groupBy(utc_date("ts").alias("day")).agg(
-        F.sum(payload_revenue(parsed_payload("event_data"))).cast("decimal(28,4)").alias("revenue"),
-        F.count(F.lit(1)).alias("purchases"),
+        if bounds is None:
+            bounds = days_state.agg(F.min("day").alias("a"), F.max("day").alias("b"))
+        cal = bounds.where(F.col("a").isNotNull()).select(F.explode(F.sequence("a", "b")).alias("day"))
+    return cal.join(days_state, "day", "left").select(
+        "day", F.coalesce(F.col("rev"), F.lit(0)).cast("decimal(28,4)").alias("revenue")
     )
 
 
 def revenue_anomaly_rules(raw: DataFrame, cfg: QualityConfig, days: DataFrame | None = None) -> DataFrame:
     if days is None:
-        if cfg.compat:
-            days = daily_revenue_compat(raw)
-        else:
-            days = daily_revenue(raw, cfg.revenue_start, cfg.revenue_end)
+        days = revenue_days(_days(raw), cfg)
     w = Window.orderBy("day")  # one row per day: a single small partition
     prev = F.lag("revenue").over(w)
     ratio = F.try_divide(F.col("revenue").cast("double"), prev.cast("double"))
@@ -299,40 +395,102 @@ def revenue_anomaly_rules(raw: DataFrame, cfg: QualityConfig, days: DataFrame |
     return _rows(agg, rows)
 
 
-# ---------------------------------------------------------------- pass 6
-
-
-def client_profile(raw: DataFrame, compat: bool = False) -> DataFrame:
-    """Per visitor: events, agent range, purchase and add-to-cart flags."""
-    rows = raw.withColumn("_client", unified_client())
-    if not compat:
-        rows = rows.where(F.col("_client").isNotNull())
-    return rows.groupBy("_client").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("user_agent").alias("ua_min"),
-        F.max("user_agent").alias("ua_max"),
-        F.bool_or(F.col("event_name") == F.lit(PURCHASE)).alias("bought"),
-        F.bool_or(F.col("event_name") == F.lit(ADD_TO_CART)).alias("carted"),
-    )
-
-
-def client_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
-    prof = client_profile(raw, cfg.compat)
+def client_state_rules(clients: DataFrame, cfg: QualityConfig, rule_ids=None) -> DataFrame:
+    prof = clients if cfg.compat else clients.where(F.col("client").isNotNull())
     agg = prof.agg(
         F.count_if(F.col("events") > F.lit(cfg.max_events_per_client)).alias("heavy"),
         F.count_if(F.col("ua_min") != F.col("ua_max")).alias("agents"),
         F.count_if(F.coalesce(F.col("bought"), F.lit(False)) & ~F.coalesce(F.col("carted"), F.lit(False))).alias("orphans"),
     )
     h, a, o = F.col("heavy"), F.col("agents"), F.col("orphans")
-    rows = [
-        rule_row("dq_heavy_clients", cfg, h, _count_text(h), h > 0, F.lit(True)),
-        rule_row("dq_inconsistent_agents", cfg, a, _count_text(a), a > 0, F.lit(True)),
-        rule_row("dq_orphan_checkouts", cfg, o, _count_text(o), o > 0, F.lit(True)),
+    rows = {
+        "dq_heavy_clients": rule_row("dq_heavy_clients", cfg, h, _count_text(h), h > 0, F.lit(True)),
+        "dq_inconsistent_agents": rule_row("dq_inconsistent_agents", cfg, a, _count_text(a), a > 0, F.lit(True)),
+        "dq_orphan_checkouts": rule_row("dq_orphan_checkouts", cfg, o, _count_text(o), o > 0, F.lit(True)),
+    }
+    return _rows(agg, [r for k, r in rows.items() if rule_ids is None or k in rule_ids])
+
+
+def out_of_order_from_blocks(blocks: DataFrame) -> DataFrame:
+    w = Window.partitionBy("unified_client").orderBy("source_file", "first_line")
+    edges = blocks.withColumn("_edge", F.coalesce(F.col("first_ts") < F.lag("last_ts").over(w), F.lit(False)))
+    return edges.agg((F.coalesce(F.sum("inner"), F.lit(0)) + F.count_if("_edge")).alias("ooo"))
+
+
+def gaps_from_islands(islands: DataFrame, gap: timedelta) -> DataFrame:
+    """Long gaps = merged runs per visitor minus one, summed."""
+    w = Window.partitionBy("unified_client").orderBy("start", "end")
+    prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new_run = prev_end.isNotNull() & ((F.col("start") - prev_end) > F.lit(gap))
+    return islands.withColumn("_new", new_run).agg(F.count_if("_new").alias("gaps"))
+
+
+def order_state_rules(blocks: DataFrame, islands: DataFrame, cfg: QualityConfig) -> DataFrame:
+    if cfg.compat:
+        ooo = islands.sparkSession.range(1).select(F.lit(0).cast("long").alias("ooo"))
+    else:
+        ooo = out_of_order_from_blocks(blocks)
+    gaps = gaps_from_islands(islands, cfg.session_gap_threshold)
+    m1, m2 = F.col("ooo"), F.col("gaps")
+    r1 = _rows(ooo, [rule_row("dq_out_of_order", cfg, m1, _count_text(m1), m1 > 0, F.lit(True))])
+    r2 = _rows(gaps, [rule_row("dq_large_gaps", cfg, m2, _count_text(m2), m2 > 0, F.lit(True))])
+    return r1.unionByName(r2)
+
+
+def report_from_state(state: dict, cfg: QualityConfig, days: DataFrame | None = None) -> DataFrame:
+    """All rule rows from a (merged) state."""
+    if days is None:
+        days = revenue_days(state["days"], cfg)
+    parts = [
+        totals_rules(state["totals"], cfg),
+        key_rules(state["keys"], state["totals"], cfg),
+        dup_rules(state["dups"], cfg),
+        name_rules(state["names"], cfg),
+        revenue_anomaly_rules(None, cfg, days),
+        client_state_rules(state["clients"], cfg),
+        order_state_rules(state["blocks"], state["islands"], cfg),
     ]
-    return _rows(agg, rows)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*REPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------- rule families over raw events
+
+
+def whole_table_rules(raw: DataFrame, cfg: QualityConfig, rule_ids=None) -> DataFrame:
+    return totals_rules(_totals(raw, cfg), cfg, rule_ids)
+
+
+def duplicate_key_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
+    return key_rules(_keys(raw), _totals(raw, cfg), cfg)
+
+
+def duplicate_row_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
+    return dup_rules(_dups(raw), cfg)
+
+
+def unexpected_event_rules(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
+    return name_rules(_names(raw, cfg), cfg)
+
+
+def client_rules(raw: DataFrame, cfg: QualityConfig, rule_ids=None) -> DataFrame:
+    return client_state_rules(_clients(raw), cfg, rule_ids)
+
 
+def order_rules(raw: DataFrame, cfg: QualityConfig, slicer: TimeSlicer = DEFAULT_SLICER) -> DataFrame:
+    return order_state_rules(_blocks(raw), _islands(raw, cfg.session_gap_threshold, slicer), cfg)
+
+
+def out_of_order_count(raw: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
+    """Number of visitor events earlier than the previous one in delivery order."""
+    return out_of_order_from_blocks(_blocks(raw, block_lines))
 
-# ---------------------------------------------------------------- pass 7
+
+def large_gap_count(raw: DataFrame, gap: timedelta, slicer: TimeSlicer = DEFAULT_SLICER) -> DataFrame:
+    """Number of consecutive visitor events (time order) more than ``gap`` apart."""
+    return gaps_from_islands(_islands(raw, gap, slicer), gap)
 
 
 def arrival_lags(raw: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
@@ -340,14 +498,10 @@ def arrival_lags(raw: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
     event in delivery order (source file as text, then line).
 
     Windows run per (visitor, file, block of lines); the first row of a block
-    takes the last time of the visitor's previous block, found from a
-    per-block summary.
+    takes the last time of the visitor's previous block from the per-block
+    summary.
     """
-    ev = (
-        raw.withColumn("unified_client", unified_client())
-        .where(F.col("unified_client").isNotNull() & F.col("ts").isNotNull())
-        .withColumn("_block", line_block("source_line", block_lines))
-    )
+    ev = _visitor_rows(raw).withColumn("_block", line_block("source_line", block_lines))
     part = ["unified_client", "source_file", "_block"]
     w = Window.partitionBy(*part).orderBy("source_line")
     ev = ev.withColumn("_prev", F.lag("ts").over(w)).withColumn("_rn", F.row_number().over(w))
@@ -360,60 +514,33 @@ def arrival_lags(raw: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
     )
 
 
-def out_of_order_count(raw: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
-    """Number of visitor events earlier than the previous one in delivery order.
+def daily_revenue(raw: DataFrame, start=None, end=None, bounds=None) -> DataFrame:
+    """Purchase revenue and purchase count per UTC day, 0 on days without any.
 
-    Counted without joining back to the events: within-block violations are
-    summed per block, and each block's first row is compared with the carry.
+    The calendar runs from ``start`` to ``end``; when they are None it spans
+    the earliest to the latest event date within ``bounds`` (a date pair).
     """
-    ev = (
-        raw.withColumn("unified_client", unified_client())
-        .where(F.col("unified_client").isNotNull() & F.col("ts").isNotNull())
-        .withColumn("_block", line_block("source_line", block_lines))
-    )
-    part = ["unified_client", "source_file", "_block"]
-    w = Window.partitionBy(*part).orderBy("source_line")
-    ev = ev.withColumn("_bad", F.coalesce(F.col("ts") < F.lag("ts").over(w), F.lit(False)))
-    blocks = ev.groupBy(*part).agg(
-        F.count_if("_bad").alias("_inner"),
-        F.min_by("ts", "source_line").alias("_first"),
-        F.max_by("ts", "source_line").alias("_last"),
-    )
-    wb = Window.partitionBy("unified_client").orderBy("source_file", "_block")
-    blocks = blocks.withColumn("_edge", F.coalesce(F.col("_first") < F.lag("_last").over(wb), F.lit(False)))
-    return blocks.agg((F.coalesce(F.sum("_inner"), F.lit(0)) + F.count_if("_edge")).alias("ooo"))
-
-
-def large_gap_count(raw: DataFrame, gap: timedelta, slicer: TimeSlicer = DEFAULT_SLICER) -> DataFrame:
-    """Number of consecutive visitor events (time order) more than ``gap`` apart."""
-    ev = raw.withColumn("unified_client", unified_client()).where(
-        F.col("unified_client").isNotNull() & F.col("ts").isNotNull()
-    ).select("unified_client", "ts")
-    ev = slicer.slice_of(ev, ["unified_client"], "ts")
-    w = Window.partitionBy("unified_client", "_slice").orderBy("ts")
-    ev = ev.withColumn("_big", F.coalesce((F.col("ts") - F.lag("ts").over(w)) > F.lit(gap), F.lit(False)))
-    slices = ev.groupBy("unified_client", "_slice").agg(
-        F.count_if("_big").alias("_inner"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
-    )
-    ws = Window.partitionBy("unified_client").orderBy("_slice")
-    slices = slices.withColumn("_edge", F.coalesce((F.col("_first") - F.lag("_last").over(ws)) > F.lit(gap), F.lit(False)))
-    return slices.agg((F.coalesce(F.sum("_inner"), F.lit(0)) + F.count_if("_edge")).alias("gaps"))
-
-
-def order_rules(raw: DataFrame, cfg: QualityConfig, slicer: TimeSlicer = DEFAULT_SLICER) -> DataFrame:
-    if cfg.compat:
-        ooo = raw.sparkSession.range(1).select(F.lit(0).cast("long").alias("ooo"))
+    per_day = _days(raw)
+    spark = raw.sparkSession
+    if start is not None and end is not None:
+        cal = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
     else:
-        ooo = out_of_order_count(raw)
-    gaps = large_gap_count(raw, cfg.session_gap_threshold, slicer)
-    m1, m2 = F.col("ooo"), F.col("gaps")
-    r1 = _rows(ooo, [rule_row("dq_out_of_order", cfg, m1, _count_text(m1), m1 > 0, F.lit(True))])
-    r2 = _rows(gaps, [rule_row("dq_large_gaps", cfg, m2, _count_text(m2), m2 > 0, F.lit(True))])
-    return r1.unionByName(r2)
+        cal = event_date_bounds(raw, bounds).where(F.col("a").isNotNull()).select(F.explode(F.sequence("a", "b")).alias("day"))
+    out = cal.join(per_day, "day", "left")
+    return out.select(
+        "day",
+        F.coalesce(F.col("rev"), F.lit(0)).cast("decimal(28,4)").alias("revenue"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("purchases"),
+    )
 
 
-def large_gap_count_compat(raw: DataFrame, gap: timedelta, slicer: TimeSlicer = DEFAULT_SLICER) -> DataFrame:
-    return large_gap_count(raw, gap, slicer)
+def event_date_bounds(raw: DataFrame, bounds=None) -> DataFrame:
+    """One row (a, b): earliest and latest event date, within ``bounds``."""
+    d = utc_date("ts")
+    dated = raw.where(F.col("ts").isNotNull())
+    if bounds is not None:
+        dated = dated.where((d >= F.lit(bounds[0])) & (d <= F.lit(bounds[1])))
+    return dated.agg(F.min(d).alias("a"), F.max(d).alias("b"))
 
 
 # ---------------------------------------------------------------- report
@@ -421,22 +548,10 @@ def large_gap_count_compat(raw: DataFrame, gap: timedelta, slicer: TimeSlicer =
 RULE_ORDER = list(RULES)
 
 
-def validate_events(raw: DataFrame, cfg: QualityConfig = QualityConfig(), slicer: TimeSlicer = DEFAULT_SLICER) -> DataFrame:
+def validate_events(raw: DataFrame, cfg: QualityConfig = QualityConfig(), slicer: TimeSlicer = DEFAULT_SLICER, days=None) -> DataFrame:
     """The full data-quality report; run it on the table as loaded, before
     key enforcement, so key rules can fail."""
-    parts = [
-        whole_table_rules(raw, cfg),
-        duplicate_key_rules(raw, cfg),
-        duplicate_row_rules(raw, cfg),
-        unexpected_event_rules(raw, cfg),
-        revenue_anomaly_rules(raw, cfg),
-        client_rules(raw, cfg),
-        order_rules(raw, cfg, slicer),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+    return report_from_state(quality_state(raw, cfg, slicer), cfg, days)
 
 
 def report_order(report: DataFrame) -> DataFrame:

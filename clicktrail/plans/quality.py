@@ -38,32 +38,22 @@ def validate_day(
     raw = raw_events(spark, root)
     day = raw.where(delivery_date("source_file") == F.lit(run_date))
     cfg = replace(DEFAULT, as_of=as_of, revenue_start=None, revenue_end=None)
-    days = quality.daily_revenue(day, bounds=(config.PERIOD_START, config.PERIOD_END))
-    parts = [
-        quality.whole_table_rules(day, cfg),
-        quality.duplicate_key_rules(day, cfg),
-        quality.duplicate_row_rules(day, cfg),
-        quality.unexpected_event_rules(day, cfg),
-        quality.revenue_anomaly_rules(day, cfg, days),
-        quality.client_rules(day, cfg),
-        quality.order_rules(day, cfg),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    state = quality.quality_state(day, cfg)
+    bounds = quality.event_date_bounds(day, (config.PERIOD_START, config.PERIOD_END))
+    report = quality.report_from_state(state, cfg, quality.revenue_days(state["days"], cfg, bounds))
     return materialize(spark, report, "validate_day", out)
 
 
 def dq_key_checks(spark: SparkSession, root: str, cfg: QualityConfig = DEFAULT) -> DataFrame:
     """NULL and repeated event keys."""
     raw = raw_events(spark, root)
-    null_key = quality.whole_table_rules(raw, cfg).where(F.col("rule_id") == "dq_null_key")
+    null_key = quality.whole_table_rules(raw, cfg, ["dq_null_key"])
     return null_key.unionByName(quality.duplicate_key_rules(raw, cfg))
 
 
 def _whole(rule_ids):
     def job(spark: SparkSession, root: str, cfg: QualityConfig = DEFAULT) -> DataFrame:
-        return quality.whole_table_rules(raw_events(spark, root), cfg).where(F.col("rule_id").isin(*rule_ids))
+        return quality.whole_table_rules(raw_events(spark, root), cfg, rule_ids)
 
     return job
 
@@ -102,7 +92,7 @@ def dq_duplicate_rows(spark: SparkSession, root: str, cfg: QualityConfig = DEFAU
 def dq_constraint_checks(spark: SparkSession, root: str, cfg: QualityConfig = DEFAULT) -> DataFrame:
     """Unexpected event names and non-positive purchase revenue."""
     raw = raw_events(spark, root)
-    bad_revenue = quality.whole_table_rules(raw, cfg).where(F.col("rule_id") == "dq_invalid_revenue")
+    bad_revenue = quality.whole_table_rules(raw, cfg, ["dq_invalid_revenue"])
     return quality.unexpected_event_rules(raw, cfg).unionByName(bad_revenue)
 
 
@@ -113,13 +103,13 @@ def dq_revenue_anomalies(spark: SparkSession, root: str, cfg: QualityConfig = DE
 
 def dq_heavy_clients(spark: SparkSession, root: str, cfg: QualityConfig = DEFAULT) -> DataFrame:
     """Visitors with more events than the allowed maximum."""
-    return quality.client_rules(raw_events(spark, root), cfg).where(F.col("rule_id") == "dq_heavy_clients")
+    return quality.client_rules(raw_events(spark, root), cfg, ["dq_heavy_clients"])
 
 
 def dq_session_checks(spark: SparkSession, root: str, cfg: QualityConfig = DEFAULT) -> DataFrame:
     """Out-of-order arrivals, long gaps, several agents, orphan checkouts."""
     raw = raw_events(spark, root)
-    clients = quality.client_rules(raw, cfg).where(F.col("rule_id") != "dq_heavy_clients")
+    clients = quality.client_rules(raw, cfg, ["dq_inconsistent_agents", "dq_orphan_checkouts"])
     return quality.order_rules(raw, cfg).unionByName(clients)
 
 
