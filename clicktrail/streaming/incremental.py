@@ -71,7 +71,7 @@ def dedupe_sink(spark: SparkSession, table_dir: str, schema):
     def sink(batch: DataFrame, batch_id: int) -> None:
         if parts.committed(batch_id):
             return
-        passed = parts.read_all(schema).select("pkey")
+        passed = parts.read_all(schema, before=batch_id).select("pkey")
         new = first_rows_by_key(batch).join(passed, "pkey", "left_anti")
         parts.append(batch_id, new)
 
@@ -122,3 +122,69 @@ def attribution_sink(
         table.table.commit(new, version=batch_id)
 
     return sink, table
+
+
+# ---------------------------------------------------------------- quality report
+
+
+def quality_sink(spark: SparkSession, base: str, cfg=None):
+    """Append each batch's partial rule tables; the report is built from
+    all parts merged (see ``clicktrail.operators.quality``)."""
+    from clicktrail.config import QualityConfig
+    from clicktrail.operators import quality
+
+    cfg = cfg or QualityConfig()
+    parts = {name: BatchParts(spark, f"{base}/{name}") for name in quality.STATE_PARTS}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        state = quality.quality_state(batch, cfg)
+        for name in quality.STATE_PARTS:
+            parts[name].append(batch_id, state[name])
+
+    def report(schema_source: DataFrame) -> DataFrame:
+        empty = quality.quality_state(schema_source.limit(0), cfg)
+        merged = quality.merge_states({n: parts[n].read_all(empty[n].schema) for n in quality.STATE_PARTS})
+        return quality.report_from_state(merged, cfg)
+
+    return sink, report
+
+
+# ---------------------------------------------------------------- feed ingest
+
+
+def ingest_sink(spark: SparkSession, base: str, known_events: DataFrame):
+    """Ingest whole delivered files per batch.
+
+    A record's key is checked against the raw event table (known) and
+    against every key accepted from earlier files (repeated).  Accepted rows
+    and the quarantine of a batch are committed together, so a file is
+    applied whole or not at all.
+    """
+    from clicktrail.sources import feed
+    from clicktrail.sources.tables import work_root
+
+    work_root(spark)
+    accepted = BatchParts(spark, f"{base}/events")
+    quarantine = BatchParts(spark, f"{base}/quarantine")
+    accepted_schema = (
+        "pkey string, client_id string, page_url string, referrer string, ts timestamp, event_name string, "
+        "event_data string, user_agent string, clientId string, source_file string, source_line bigint, event_date date"
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if quarantine.committed(batch_id):
+            return
+        earlier = accepted.read_all(accepted_schema, before=batch_id).select("pkey")
+        status = feed.ingest_status(batch, known_events)
+        again = earlier.select(F.col("pkey").alias("_seen"), F.lit(True).alias("_was"))
+        status = status.join(again, status["pkey"] == again["_seen"], "left").withColumn(
+            "reason",
+            F.when(F.col("reason").isNull() & F.coalesce(F.col("_was"), F.lit(False)), F.lit("repeated_key")).otherwise(
+                F.col("reason")
+            ),
+        ).drop("_seen", "_was")
+        status = status.checkpoint()
+        accepted.append(batch_id, feed.accepted_records(status))
+        quarantine.append(batch_id, feed.rejected_records(status))
+
+    return sink, accepted, quarantine, accepted_schema

@@ -46,21 +46,39 @@ class BatchParts:
         if not self.committed(batch_id):
             self.table.commit(df, version=batch_id, partition_by=partition_by)
 
-    def read_all(self, schema) -> DataFrame:
-        versions = self.table.versions()
+    def read_all(self, schema, before: int | None = None) -> DataFrame:
+        """Union of committed parts (only those of batches before ``before``)."""
+        versions = [v for v in self.table.versions() if before is None or v < before]
         if not versions:
             return self.spark.createDataFrame([], schema)
         paths = [self.table.path(v) for v in versions]
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a stream with an available-now trigger and wait until it has
-    processed everything that is in the landing folder."""
-    q = query_builder(checkpoint)
+def run_available(stream: DataFrame, sink, checkpoint: str):
+    """Run ``foreachBatch(sink)`` over everything now in the source, then stop.
+
+    The checkpoint records which files each batch took, so running it again
+    after a stop continues with the files not yet committed.
+    """
+    q = (
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     q.awaitTermination()
     return q
 
 
+def file_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """Parquet files landing in ``landing``, taken in delivery order."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+    )
+
+
 def checkpoint_dir(base: str, name: str) -> str:
     return os.path.join(base, "_checkpoints", name)
