@@ -177,3 +177,16 @@ def test_combined_csv_round_trip(spark):
     back = feed_jobs.combine_daily_files(spark, root)
     direct = feed.combine_daily_files(read_table(spark, root, "feed_lines"))
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_read_delivery_gives_the_feed_lines(spark, tmp_path):
+    root = data_dir("sf0.01")
+    lines = read_table(spark, root, "feed_lines")
+    files = {}
+    for f, n, line in lines.collect():
+        files.setdefault(f, []).append((n, line))
+    for f, ls in files.items():
+        with open(os.path.join(str(tmp_path), f), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(line for _, line in sorted(ls)) + "\n")
+    got = feed.read_delivery(spark, str(tmp_path))
+    assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
