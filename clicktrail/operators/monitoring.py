@@ -106,3 +106,34 @@ def daily_health(raw: DataFrame, attribution: DataFrame, start, end, as_of: date
 def health_dashboard(health: DataFrame, n: int = 30) -> DataFrame:
     """The latest ``n`` log rows, newest first (a top-k, no gap filling)."""
     return health.select(*DASHBOARD_COLUMNS).orderBy(F.col("monitor_date").desc()).limit(n)
+
+
+def revenue_anomaly_model(days: DataFrame, window_days: int = 7, k: float = 2.0, min_history: int = 3) -> DataFrame:
+    """Expected daily revenue learned from the trailing days, and flagged falls.
+
+    For each day the model takes the mean and standard deviation of the
+    revenue of the previous ``window_days`` days (the day itself excluded).
+    A day is flagged when its revenue falls below ``mean - k * stddev`` and
+    at least ``min_history`` earlier days exist.  This replaces the fixed
+    "fell by half since yesterday" rule with one that adapts to the usual
+    day-to-day spread.  ``days`` holds one row per calendar day (``day``,
+    ``revenue``), so the ordered window covers a short calendar only.
+    """
+    from pyspark.sql import Window
+
+    w = Window.orderBy("day").rowsBetween(-window_days, -1)
+    rev = F.col("revenue").cast("double")
+    out = (
+        days.withColumn("_mean", F.avg(rev).over(w))
+        .withColumn("_std", F.coalesce(F.stddev_samp(rev).over(w), F.lit(0.0)))
+        .withColumn("_n", F.count(rev).over(w))
+    )
+    lower = F.col("_mean") - F.lit(k) * F.col("_std")
+    enough = F.col("_n") >= F.lit(min_history)
+    return out.select(
+        "day",
+        F.col("revenue"),
+        F.when(enough, F.col("_mean")).alias("expected_revenue"),
+        F.when(enough, lower).alias("lower_bound"),
+        F.coalesce(enough & (rev < lower), F.lit(False)).alias("flagged"),
+    )

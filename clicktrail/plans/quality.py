@@ -116,3 +116,10 @@ def dq_session_checks(spark: SparkSession, root: str, cfg: QualityConfig = DEFAU
 def daily_revenue(spark: SparkSession, root: str, start=config.PERIOD_START, end=config.PERIOD_END) -> DataFrame:
     """Purchase revenue and purchases per calendar day, 0 on days without."""
     return quality.daily_revenue(raw_events(spark, root), start, end)
+
+
+def revenue_anomaly_model(spark: SparkSession, root: str, start=config.PERIOD_START, end=config.PERIOD_END) -> DataFrame:
+    """Daily revenue against its expected value from the trailing week."""
+    from clicktrail.operators.monitoring import revenue_anomaly_model as model
+
+    return model(quality.daily_revenue(raw_events(spark, root), start, end))

@@ -170,3 +170,21 @@ def test_plans_stay_in_the_jvm(spark, root, name):
 def test_day_filter_reaches_the_scan(spark, root):
     plan = analytics.daily_sessions(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
+
+
+def test_revenue_model_matches_direct_computation(spark, root):
+    import statistics
+
+    from clicktrail.plans import quality as quality_jobs
+
+    rows = sorted(quality_jobs.revenue_anomaly_model(spark, root).collect(), key=lambda r: r.day)
+    revs = [float(r.revenue) for r in rows]
+    for i, r in enumerate(rows):
+        prev = revs[max(0, i - 7) : i]
+        if len(prev) < 3:
+            assert r.expected_revenue is None and not r.flagged
+            continue
+        mean = sum(prev) / len(prev)
+        std = statistics.stdev(prev)
+        assert r.expected_revenue == pytest.approx(mean)
+        assert r.flagged == (revs[i] < mean - 2 * std)
