@@ -76,9 +76,8 @@ def approx_top_pages(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:
         url_path("page_url").alias("path")
     )
     counts = views.groupBy("path").agg(F.count(F.lit(1)).alias("views"))
-    total = counts.agg(F.sum("views").alias("_all"))
+    total = counts.select(F.sum("views")).scalar()
     return (
-        counts.join(F.broadcast(total), F.lit(True))
-        .where(F.col("views") >= F.col("_all") * F.lit(min_share))
+        counts.where(F.col("views") >= total * F.lit(min_share))
         .select("path", F.col("views").cast("double").alias("views"))
     )

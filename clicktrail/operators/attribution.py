@@ -88,12 +88,22 @@ def kept_purchases(staged: DataFrame) -> DataFrame:
     return with_id.unionByName(without_id).withColumn("purchase_date", utc_date("purchase_ts"))
 
 
+def per_time_channels(events: DataFrame) -> DataFrame:
+    """Per (visitor, time): channel of the first and of the last event in
+    event order at that time."""
+    return events.groupBy(CLIENT, "ts").agg(
+        F.min_by("channel", "_o").alias("_ch"), F.max_by("channel", "_o").alias("last_click_channel")
+    )
+
+
 def _first_touch(
-    events: DataFrame, purchases: DataFrame, lookback: timedelta, slicer: TimeSlicer
+    events: DataFrame, purchases: DataFrame, lookback: timedelta, slicer: TimeSlicer, per_time: DataFrame | None = None
 ) -> DataFrame:
     """Channel of the first event at or after ``purchase_ts - lookback``."""
-    firsts = events.groupBy(CLIENT, "ts").agg(F.min_by("channel", "_o").alias("_ch"))
-    hot = slicer.hot_slices(firsts, [CLIENT], "ts")
+    firsts = (per_time_channels(events) if per_time is None else per_time).select(CLIENT, "ts", "_ch")
+    # Hot hours are sampled from the events themselves: a visitor-hour has at
+    # most as many distinct times as events, so this never under-slices.
+    hot = slicer.hot_slices(events, [CLIENT], "ts")
     marks = purchases.select(
         CLIENT,
         (F.col("purchase_ts") - F.lit(lookback)).alias("ts"),
@@ -143,9 +153,10 @@ def attribute_purchases(
     kept = kept_purchases(staged) if kept is None else kept
     if run_date is not None:
         kept = kept.where(F.col("purchase_date") == F.lit(run_date))
-    lasts = events.groupBy(CLIENT, "ts").agg(F.max_by("channel", "_o").alias("last_click_channel"))
-    with_last = kept.join(lasts.withColumnRenamed("ts", "purchase_ts"), [CLIENT, "purchase_ts"], "left")
-    firsts = _first_touch(events, kept, lookback, slicer)
+    per_time = per_time_channels(events)
+    lasts = per_time.select(CLIENT, F.col("ts").alias("purchase_ts"), "last_click_channel")
+    with_last = kept.join(lasts, [CLIENT, "purchase_ts"], "left")
+    firsts = _first_touch(events, kept, lookback, slicer, per_time)
     joined = with_last.join(
         firsts,
         with_last["transaction_id"].eqNullSafe(firsts["transaction_id"])

@@ -34,19 +34,19 @@ def channel_revenue(attribution: DataFrame) -> DataFrame:
 def attribution_channel_matrix(attribution: DataFrame) -> DataFrame:
     """Purchases, revenue and share of purchases per (first, last) channel pair.
 
-    The total is a global count joined as a one-row table, so no row count
-    passes through the driver.
+    The total is an uncorrelated scalar subquery (``DataFrame.scalar``),
+    evaluated once inside the plan, so no join is needed.
     """
     pairs = attribution.groupBy("first_click_channel", "last_click_channel").agg(
         F.count(F.lit(1)).alias("purchases"), _money_sum("revenue").alias("revenue")
     )
-    total = pairs.agg(F.sum("purchases").alias("_total"))
-    return pairs.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
+    total = pairs.select(F.sum("purchases")).scalar()
+    return pairs.select(
         "first_click_channel",
         "last_click_channel",
         "purchases",
         "revenue",
-        F.try_divide(F.col("purchases").cast("double"), F.col("_total").cast("double")).alias("share"),
+        F.try_divide(F.col("purchases").cast("double"), total.cast("double")).alias("share"),
     )
 
 
