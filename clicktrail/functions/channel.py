@@ -11,7 +11,7 @@ The channel is the first value found of:
    ``/``, when not empty;
 4. ``'direct'``.
 
-``compat=True`` reproduces the original SQL for step 2: it searches the text
+``compat=True`` reproduces the legacy SQL jobs for step 2: it searches the text
 ``page_url + '?' + referrer`` (a NULL or empty referrer counts as empty text,
 a NULL page URL gives no match) and lets the value run to the next ``&`` only,
 so a value at the end of the URL absorbs ``?`` and the referrer.

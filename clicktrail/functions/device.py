@@ -22,7 +22,7 @@ def device_class(user_agent, compat: bool = False) -> Column:
     """'tablet', 'mobile' or 'desktop' (a NULL agent is desktop).
 
     Tablets are tested first, so an iPad agent that also says "Mobile" is a
-    tablet.  ``compat=True`` tests phones first, as the original SQL did.
+    tablet.  ``compat=True`` tests phones first, as the legacy SQL jobs did.
     """
     ua = F.lower(F.col(user_agent) if isinstance(user_agent, str) else user_agent)
     tablet, mobile = _any(ua, TABLET_MARKERS), _any(ua, MOBILE_MARKERS)

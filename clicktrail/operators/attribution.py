@@ -222,7 +222,7 @@ def purchase_touches(
 
 
 def attribute_purchases_compat(staged_compat: DataFrame, lookback: timedelta = ATTRIBUTION_LOOKBACK) -> DataFrame:
-    """Attribution as the original SQL computes it.
+    """Attribution as the legacy SQL jobs computed it.
 
     Purchases are grouped by (order id, revenue, purchase date) with NULL
     equal to NULL; the touches of all purchases in a group are pooled and the

@@ -61,7 +61,7 @@ def refresh_sessions(
 def refresh_sessions_compat(
     store: DataFrame, staged_compat: DataFrame, run_date, today, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
-    """The original refresh: sessions of the run day only, numbered from 1,
+    """The legacy refresh: sessions of the run day only, numbered from 1,
     replacing every stored row of the day's non-NULL visitors."""
     fresh = session_metrics(day_events(staged_compat, run_date), gap, compat=True).withColumn(
         "last_updated_date", F.lit(today).cast("date")

@@ -22,7 +22,7 @@ def stage_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_events_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Staging with the original channel and device rules."""
+    """Staging with the legacy channel and device rules."""
     return staged(spark, root, compat=True)
 
 
@@ -40,7 +40,7 @@ def session_metrics(spark: SparkSession, root: str, gap: timedelta = config.SESS
 
 
 def session_metrics_compat(spark: SparkSession, root: str, gap: timedelta = config.SESSION_GAP) -> DataFrame:
-    """Sessions as the original SQL computed them (alphabetical channels)."""
+    """Sessions as the legacy SQL jobs computed them (alphabetical channels)."""
     return sessions.session_metrics(staged(spark, root, compat=True), gap, compat=True)
 
 
@@ -92,7 +92,7 @@ def attribute_purchases(spark: SparkSession, root: str, run_date=None) -> DataFr
 
 
 def attribute_purchases_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Attribution as the original SQL computed it."""
+    """Attribution as the legacy SQL jobs computed it."""
     return attribution.attribute_purchases_compat(staged(spark, root, compat=True))
 
 

@@ -22,7 +22,7 @@ def validate_events(spark: SparkSession, root: str, cfg: QualityConfig = DEFAULT
 
 
 def validate_events_compat(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The report as the original SQL computed it; written."""
+    """The report as the legacy SQL jobs computed it; written."""
     cfg = replace(DEFAULT, compat=True)
     return materialize(spark, quality.validate_events(raw_events(spark, root), cfg), "validate_events_compat", out)
 

@@ -34,7 +34,7 @@ staged AS (
   FROM web_events
 )"""
 
-# Staging as the original SQL computed it (URL + '?' + referrer; phones first).
+# Staging as the legacy SQL jobs computed it (URL + '?' + referrer; phones first).
 STAGED_COMPAT = """
 staged AS (
   SELECT

@@ -22,7 +22,7 @@ def refresh_sessions(
 def refresh_sessions_compat(
     spark: SparkSession, root: str, run_date=config.RUN_DATE, today=config.TODAY, out: str | None = None
 ) -> DataFrame:
-    """The original refresh: rebuild only the run day, numbering from 1."""
+    """The legacy refresh: rebuild only the run day, numbering from 1."""
     new = stores.refresh_sessions_compat(
         read_table(spark, root, SESSION_STORE), staged(spark, root, compat=True), run_date, today
     )
