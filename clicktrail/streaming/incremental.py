@@ -80,25 +80,39 @@ def dedupe_sink(spark: SparkSession, table_dir: str, schema):
 
 # ---------------------------------------------------------------- attribution
 
+EVENT_BUCKETS = 256
+
+
+def visitor_bucket(client) -> "F.Column":
+    """Hash bucket of a visitor id; the event store is partitioned by it."""
+    return F.pmod(F.xxhash64(client), F.lit(EVENT_BUCKETS)).cast("int")
+
+
 def attribution_sink(
     spark: SparkSession, base: str, raw_schema, lookback: timedelta = ATTRIBUTION_LOOKBACK
 ):
     """Keep the attribution table current as events arrive.
 
-    Raw events are appended to an event store.  A batch touches the visitors
-    it contains and the visitors of orders it re-sends; their purchases are
-    re-attributed from the stored events (order ids are de-duplicated over
-    all stored purchases), and their rows replace the old ones.
+    Raw events are appended to an event store partitioned by visitor hash
+    bucket.  A batch touches the visitors it contains and the visitors of
+    orders it re-sends; their purchases are re-attributed from the stored
+    events of their buckets only (the bucket list, at most
+    ``EVENT_BUCKETS`` numbers, prunes the store's partitions), order ids are
+    de-duplicated over all stored purchases, and the touched rows replace
+    the old ones.
     """
     events = BatchParts(spark, f"{base}/events")
     table = BatchTable(spark, f"{base}/attribution")
+    store_schema = f"{raw_schema}, _bucket int"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        events.append(batch_id, batch.select(*RAW_COLUMNS))
-        all_raw = events.read_all(raw_schema)
-        staged_all = stage_events(all_raw)
+        client = F.coalesce(F.col("client_id"), F.col("clientId"))
+        events.append(
+            batch_id, batch.select(*RAW_COLUMNS).withColumn("_bucket", visitor_bucket(client)), partition_by=["_bucket"]
+        )
+        all_raw = events.read_all(store_schema)
         batch_staged = stage_events(batch)
         batch_clients = batch_staged.where(F.col("unified_client").isNotNull()).select("unified_client").distinct()
         batch_tx = (
@@ -107,10 +121,14 @@ def attribution_sink(
             .select("transaction_id")
             .distinct()
         )
-        kept = attribution.kept_purchases(staged_all)
+        purchases_all = stage_events(all_raw.where(F.col("event_name") == F.lit("checkout_completed")))
+        kept = attribution.kept_purchases(purchases_all)
         tx_clients = kept.join(batch_tx, "transaction_id", "left_semi").select("unified_client")
-        touched = batch_clients.unionByName(tx_clients).distinct()
-        staged_touched = staged_all.join(touched, "unified_client", "left_semi")
+        touched = batch_clients.unionByName(tx_clients).distinct().checkpoint()
+        buckets = [r[0] for r in touched.select(visitor_bucket(F.col("unified_client"))).distinct().collect()]
+        staged_touched = stage_events(all_raw.where(F.col("_bucket").isin(buckets))).join(
+            touched, "unified_client", "left_semi"
+        )
         kept_touched = kept.join(touched, "unified_client", "left_semi")
         fresh = attribution.attribute_purchases(staged_touched, lookback=lookback, kept=kept_touched)
         prev = table.latest()

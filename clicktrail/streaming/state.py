@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail.sources.tables import VersionedTable
 
@@ -52,7 +53,10 @@ class BatchParts:
         if not versions:
             return self.spark.createDataFrame([], schema)
         paths = [self.table.path(v) for v in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
+        empty = self.spark.createDataFrame([], schema)
+        # The version folders (v=...) are read as one more partition level.
+        df = self.spark.read.option("basePath", self.table.base).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
 
 
 def run_available(stream: DataFrame, sink, checkpoint: str):
