@@ -13,6 +13,9 @@ from clicktrail.operators.keys import RAW_COLUMNS
 from clicktrail.operators.staging import stage_events
 from clicktrail.streaming.state import BatchParts, BatchTable
 
+# Hash buckets of the keyed and event stores (partition folders).
+EVENT_BUCKETS = 256
+
 # ---------------------------------------------------------------- sessions
 
 
@@ -65,24 +68,31 @@ def first_rows_by_key(batch_raw: DataFrame) -> DataFrame:
 
 def dedupe_sink(spark: SparkSession, table_dir: str, schema):
     """Append each key's first arrival to the keyed table; later repeats,
-    in the same or any later batch, are dropped."""
+    in the same or any later batch, are dropped.
+
+    The keyed table is partitioned by key hash bucket, so a batch checks its
+    keys against the buckets it touches only.
+    """
+    from clicktrail.sources.tables import work_root
+
+    work_root(spark)
     parts = BatchParts(spark, table_dir)
+    store_schema = f"{schema}, _bucket int"
+    bucket = F.pmod(F.xxhash64(F.col("pkey")), F.lit(EVENT_BUCKETS)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if parts.committed(batch_id):
             return
-        passed = parts.read_all(schema, before=batch_id).select("pkey")
-        new = first_rows_by_key(batch).join(passed, "pkey", "left_anti")
-        parts.append(batch_id, new)
+        firsts = first_rows_by_key(batch).withColumn("_bucket", bucket).checkpoint()
+        buckets = [r[0] for r in firsts.select("_bucket").distinct().collect()]
+        passed = parts.read_all(store_schema, before=batch_id).where(F.col("_bucket").isin(buckets)).select("pkey")
+        parts.append(batch_id, firsts.join(passed, "pkey", "left_anti"), partition_by=["_bucket"])
 
     return sink, parts
 
 
 # ---------------------------------------------------------------- attribution
 
-EVENT_BUCKETS = 256
-
-
 def visitor_bucket(client) -> "F.Column":
     """Hash bucket of a visitor id; the event store is partitioned by it."""
     return F.pmod(F.xxhash64(client), F.lit(EVENT_BUCKETS)).cast("int")
@@ -101,6 +111,9 @@ def attribution_sink(
     de-duplicated over all stored purchases, and the touched rows replace
     the old ones.
     """
+    from clicktrail.sources.tables import work_root
+
+    work_root(spark)
     events = BatchParts(spark, f"{base}/events")
     table = BatchTable(spark, f"{base}/attribution")
     store_schema = f"{raw_schema}, _bucket int"
