@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import regex
+import tiktoken
 
 from clicktrail.llm.spans import mix, running_hash, span_hash
 
@@ -94,3 +95,28 @@ def encode_pieces(texts: list[str], encode: Callable[[list[bytes]], list[list[in
     total = np.concatenate(([0], np.cumsum(n_ids)))
     out = flat[np.arange(total[-1]) + np.repeat(first[which] - total[:-1], n_ids)]
     return out, total[np.searchsorted(starts, offsets)]
+
+
+class LibraryEncoder:
+    """The tiktoken library's ids of pieces, with frequent pieces remembered."""
+
+    def __init__(self, ranks_path: str, remembered: int = 300_000):
+        ranks = read_ranks(ranks_path)
+        self.library = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.remembered = remembered
+        self.known: dict[bytes, list[int]] = {}
+
+    def encode(self, pieces: list[bytes]) -> list[list[int]]:
+        known = self.known
+        if len(known) >= self.remembered:
+            known.clear()
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = self.library.encode_ordinary(piece.decode())
+        return [known[p] for p in pieces]
+
+
+@functools.lru_cache(maxsize=1)
+def library_encoder(ranks_path: str) -> LibraryEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return LibraryEncoder(ranks_path)
