@@ -25,3 +25,13 @@ def with_rows(df: DataFrame, narrow: DataFrame, on: str, how: str = "inner", wei
     """
     size = narrow.agg(F.sum(F.expr(weight))).first()[0] or 0
     return df.join(F.broadcast(narrow) if size <= BROADCAST_ROWS else narrow, on, how)
+
+
+def in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Save narrow rows in contiguous slices of an order, numbered by ``slice``.
+
+    The number is stored with the rows, so later steps agree on the slices even
+    if a task runs again.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(rows.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id()), "slices")
