@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.spans import chunks, ranges, running_hash, span_hash, symbols_of, word_hashes, word_spans
-from clicktrail.llm.store import saved, with_rows
+from clicktrail.llm.store import saved, schema_with, with_rows
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 20
@@ -106,7 +106,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, one_space: bool
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     docs = docs.select(*columns)
     spans = saved(repeated_spans(docs, window), "repeated-spans").withColumnRenamed("spans", "_spans")
-    schema = docs.schema.add("n_words", "long").add("n_removed", "long")
+    schema = schema_with(docs, "n_words long, n_removed long")
     return docs.join(spans, "doc_id", "left").select(*columns, "_spans").mapInArrow(lambda batches: _cut(batches, one_space), schema)
 
 

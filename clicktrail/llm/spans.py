@@ -88,13 +88,13 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII white space: starts, ends, and each text's first word.
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between bytes of ``apart`` (ASCII white space): starts, ends, and each text's first word.
 
     The third array has one more entry than there are texts: text ``i`` has the
     words ``first[i]`` up to ``first[i + 1]``.
     """
-    inside = ~SPACE[data]
+    inside = ~apart[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins = inside.copy()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.sources.tables import new_output_dir, write_parquet
 
@@ -35,3 +36,8 @@ def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return saved(rows.repartitionByRange(n, *order).withColumn("slice", F.spark_partition_id()), "slices")
+
+
+def schema_with(df: DataFrame, added: str) -> StructType:
+    """The schema of ``df`` followed by the columns of a DDL text."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
