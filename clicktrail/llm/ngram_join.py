@@ -2,11 +2,10 @@
 
 Two documents link when their sets of word shingles have a Jaccard similarity
 of at least ``threshold``.  Similar sets differ in few features, so when the
-feature domain is cut into more groups of parts than there can be differences,
-some group holds one difference at most.  All subsets of that group that leave
-out one part are enumerated as signatures, and the two sets share the subset
-without the difference.  Only documents that share a signature are compared,
-exactly, on their whole sets; no link is missed.
+feature domain is cut into more groups of parts, some group holds few of the differences.  All subsets of a group that
+leave out so few parts are enumerated as signatures, and the two sets share the
+subset without the differences.  Only documents that share a signature are
+compared, exactly, on their whole sets; no link is missed.
 
 The number of differences depends on the sizes of the two sets, so sets are
 signed within bands of similar size.  A set near the border of two bands is
@@ -15,6 +14,7 @@ signed in both.
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
 
@@ -30,15 +30,20 @@ from clicktrail.operators.components import connected_components
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# Parts in a group of the feature domain; a signature leaves out one of them.
-PARTS = 2
+# Parts in a group of the feature domain, and how many a signature leaves out.
+# The second scheme has more signatures, which cover twice as many features; it
+# is for documents whose signatures are common though they are not alike.
+COARSE = (2, 1)
+FINE = (5, 2)
+# Documents with one coarse signature that are still compared pair by pair.
+CROWD = 50
+# Each size band reaches from one bound to this many times that bound.
+BAND_GROWTH = 1.35
 # Bands with at least so many groups get a spare one, and one more for each so many.
 SPARE_FROM = 6
 SPARE_EVERY = 12
 # Partitions of the domain to try for a set with too many empty parts.
 PARTITIONS = 6
-# Each size band reaches from one bound to this many times that bound.
-BAND_GROWTH = 1.35
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +73,9 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 class Bands:
     """Size bands, and the groups of parts that each needs."""
 
-    def __init__(self, threshold: float):
+    def __init__(self, threshold: float, scheme: tuple[int, int] = COARSE):
         self.ratio = Fraction(str(threshold))
+        self.parts, self.omitted = scheme
         self.bounds = [1]
 
     def groups(self, band: int) -> tuple[int, int]:
@@ -77,14 +83,14 @@ class Bands:
 
         The smaller set of a pair lies in the band and the larger one has at
         most ``small / ratio`` features, which bounds their differences.  One
-        group more than can hold two differences each is enough.  Where similar
+        group more than can hold too many differences is enough.  Where similar
         sets must be equal there are none, as equal sets need no signature.
         """
         small = self.bounds[band + 1] - 1
         differences = math.floor((1 - self.ratio) / (1 + self.ratio) * (small + math.floor(small / self.ratio)))
         if differences == 0:
             return 0, 0
-        needed = differences // 2 + 1
+        needed = differences // (self.omitted + 1) + 1
         spare = 0 if needed < SPARE_FROM else 1 + needed // SPARE_EVERY
         return needed + spare, spare
 
@@ -114,21 +120,24 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.
     for b in np.unique(band):
         needs[b] = bands.groups(int(b))
     rows, band = rows[needs[band, 0] > 0], band[needs[band, 0] > 0]
+    parts, omitted = bands.parts, list(itertools.combinations(range(bands.parts), bands.omitted))
     out_rows, out_marks, turn = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     while len(rows):
         turn += 1
         size, (groups, spare) = sizes[rows], needs[band].T
         base = np.concatenate(([0], np.cumsum(groups)))
         feature = mix(hashes[ranges(first[rows], size)] + np.uint64(turn))
-        part = (feature >> np.uint64(16)).astype(np.int64) % np.repeat(groups * PARTS, size) + np.repeat(base[:-1] * PARTS, size)
-        counts = np.bincount(part, minlength=base[-1] * PARTS).reshape(-1, PARTS)
-        sums = np.zeros(base[-1] * PARTS, np.uint64)
+        part = (feature >> np.uint64(16)).astype(np.int64) % np.repeat(groups * parts, size) + np.repeat(base[:-1] * parts, size)
+        counts = np.bincount(part, minlength=base[-1] * parts).reshape(-1, parts)
+        sums = np.zeros(base[-1] * parts, np.uint64)
         np.add.at(sums, part, mix(feature))
-        sums = sums.reshape(-1, PARTS)
-        filled = (counts.sum(1, keepdims=True) > counts) | (turn == PARTITIONS)
-        place = (np.repeat(band << 8 | turn, groups) << 32 | ranges(np.zeros(len(groups), np.int64), groups)) * PARTS
-        marks = mix(sums.sum(1, keepdims=True, dtype=np.uint64) - sums + mix((place[:, None] + np.arange(PARTS)).astype(np.uint64)))
-        out_rows.append(np.repeat(np.repeat(rows, groups), PARTS)[filled.ravel()])
+        sums = sums.reshape(-1, parts)
+        counts = np.stack([counts.sum(1) - counts[:, o].sum(1) for o in omitted], 1)
+        sums = np.stack([sums.sum(1, dtype=np.uint64) - sums[:, o].sum(1, dtype=np.uint64) for o in omitted], 1)
+        filled = (counts > 0) | (turn == PARTITIONS)
+        place = (np.repeat(band << 8 | turn, groups) << 32 | ranges(np.zeros(len(groups), np.int64), groups)) * len(omitted)
+        marks = mix(sums + mix((place[:, None] + np.arange(len(omitted))).astype(np.uint64)))
+        out_rows.append(np.repeat(np.repeat(rows, groups), len(omitted))[filled.ravel()])
         out_marks.append(marks[filled])
         bare = np.add.reduceat((~filled).any(1).astype(np.int64), base[:-1])
         rows, band = rows[bare > spare], band[bare > spare]
@@ -158,24 +167,28 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
 
     # One popular mark can belong to very many documents: count before the
     # shuffle, then join, which adaptive execution can split.
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("center")).where("n > 1")
+    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(marks.join(shared, "mark"), "shared-marks")
 
     features = with_rows(docs, saved(members.select("doc_id").distinct(), "compared-ids"), "doc_id", "left_semi")
     features = saved(features.dropDuplicates(["doc_id"]).mapInArrow(lambda batches: _features(batches, words), "doc_id long, features array<long>"), "compared-sets")
 
-    # First compare each member with the centre of its mark.  What that has
+    # First compare each member with the centre of its mark: the one that shares
+    # most marks, as the original of many edited copies does.  What that has
     # joined needs no more comparison; what it has not is compared pairwise.
-    stars = members.where("doc_id > center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
+    popular = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    centers = members.join(popular, "doc_id").groupBy("mark").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("center"))
+    stars = members.join(centers, "mark").where("doc_id <> center")
+    stars = saved(stars.select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct(), "star-pairs")
     links = saved(_similar(stars, features, threshold), "star-links")
     groups = saved(connected_components(links), "star-components")
-    placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("mark", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("mark")
-    open_marks = saved(placed.join(mixed, "mark"), "open-marks")
-    other = open_marks.select("mark", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    rest = open_marks.withColumnRenamed("doc_id", "a").join(other, "mark").where("a < b and component <> component_b").select("a", "b").distinct()
-    links = links.unionByName(_similar(rest.join(stars, ["a", "b"], "left_anti"), features, threshold))
-    links = saved(links, "links")
+    groups = groups.withColumnRenamed("id", "doc_id")
+    apart = saved(_apart(members.select("mark", "doc_id", "n"), groups), "open-marks")
+    crowded = saved(apart.where(F.col("n") > CROWD).select("doc_id").distinct(), "crowded-ids")
+    fine = with_rows(docs, crowded, "doc_id", "left_semi").mapInArrow(lambda batches: _marks(batches, words, threshold, FINE), "mark long, doc_id long")
+    rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(_pairs(_apart(fine, groups))).distinct()
+    rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "other-pairs")
+    links = saved(links.unionByName(_similar(rest, features, threshold)), "links")
 
     found = connected_components(links).withColumnRenamed("id", "first_id")
     degree = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count(F.lit(1)).alias("n_links"))
@@ -185,13 +198,32 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     )
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, with their component, of the marks that more than one component shares."""
+    placed = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("mark")
+    return placed.join(mixed, "mark")
+
+
+def _pairs(apart: DataFrame) -> DataFrame:
+    """Pairs of different components that share a mark."""
+    one = apart.select("mark", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+    two = apart.select("mark", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
+    return one.join(two, "mark").where("a < b and component_a <> component_b").select("a", "b")
+
+
 def _similar(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose whole feature sets are similar enough."""
     ratio = Fraction(str(threshold))
-    left = features.select(F.col("doc_id").alias("a"), F.col("features").alias("fa"))
-    right = features.select(F.col("doc_id").alias("b"), F.col("features").alias("fb"))
+
+    def sets(end: str) -> DataFrame:
+        needed = saved(pairs.select(F.col(end).alias("doc_id")).distinct(), "pair-ids")
+        return with_rows(features, needed, "doc_id", "left_semi").select(F.col("doc_id").alias(end), F.col("features").alias(f"f{end}"))
+
+    left, right = sets("a"), sets("b")
     shared = F.size(F.array_intersect("fa", "fb")).cast("long")
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("s"), (F.size("fa") + F.size("fb")).cast("long").alias("t"))
+    # Hashing the second side spares sorting a copy of the first set for each pair.
+    joined = pairs.join(left, "a").join(right.hint("shuffle_hash"), "b").select("a", "b", shared.alias("s"), (F.size("fa") + F.size("fb")).cast("long").alias("t"))
     return joined.where(F.col("s") * ratio.denominator >= (F.col("t") - F.col("s")) * ratio.numerator).select("a", "b")
 
 
@@ -207,8 +239,8 @@ def _set_keys(batches, words):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *map(pa.array, keys)], ["doc_id", "n_shingles", "key_a", "key_b"])
 
 
-def _marks(batches, words, threshold):
-    bands = Bands(threshold)
+def _marks(batches, words, threshold, scheme=COARSE):
+    bands = Bands(threshold, scheme)
     for batch in chunks(batches):
         rows, marks = signatures(*shingle_sets(batch.column("text"), words), bands)
         yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), batch.column("doc_id").take(pa.array(rows))], ["mark", "doc_id"])
