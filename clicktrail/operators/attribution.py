@@ -20,7 +20,7 @@ found without pairing purchases with events:
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,13 +116,15 @@ def _first_touch(
     ).unionByName(marks)
     stream = slicer.apply(stream, [CLIENT], "ts", hot)
     hit = F.when(F.col("_kind") == 1, F.col("_ch"))
-    w = Window.partitionBy(CLIENT, "_slice").orderBy("ts", "_kind").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
+    # Latest first: the next event in time is then the last one seen, and the
+    # frame only grows, so each row costs the same however many events there are.
+    w = Window.partitionBy(CLIENT, "_slice").orderBy(F.desc("ts"), F.desc("_kind")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    local = stream.withColumn("_next", F.first(hit, ignorenulls=True).over(w))
+    local = stream.withColumn("_next", F.last(hit, ignorenulls=True).over(w))
     per_slice = stream.groupBy(CLIENT, "_slice").agg(F.min_by(hit, F.when(F.col("_kind") == 1, F.col("ts"))).alias("_sfirst"))
-    ws = Window.partitionBy(CLIENT).orderBy("_slice").rowsBetween(1, Window.unboundedFollowing)
-    carry = per_slice.select(CLIENT, "_slice", F.first("_sfirst", ignorenulls=True).over(ws).alias("_carry"))
+    ws = Window.partitionBy(CLIENT).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(CLIENT, "_slice", F.last("_sfirst", ignorenulls=True).over(ws).alias("_carry"))
     found = local.where(F.col("_kind") == 0).join(carry, [CLIENT, "_slice"], "left")
     return found.select(
         F.col("_p.transaction_id").alias("transaction_id"),
@@ -153,6 +155,9 @@ def attribute_purchases(
     kept = kept_purchases(staged) if kept is None else kept
     if run_date is not None:
         kept = kept.where(F.col("purchase_date") == F.lit(run_date))
+        # Only these days can hold a touch of the run day's purchases.
+        midnight = datetime.combine(run_date, time(0), tzinfo=timezone.utc)
+        events = events.where((F.col("ts") >= F.lit(midnight - lookback)) & (F.col("ts") < F.lit(midnight + timedelta(days=1))))
     per_time = per_time_channels(events)
     lasts = per_time.select(CLIENT, F.col("ts").alias("purchase_ts"), "last_click_channel")
     with_last = kept.join(lasts, [CLIENT, "purchase_ts"], "left")

@@ -217,9 +217,9 @@ def hourly_event_volume(raw: DataFrame) -> DataFrame:
 
 
 def delivery_date(source_file: str = "source_file"):
-    """Delivery date written as ``events_YYYYMMDD`` in the file name."""
+    """Delivery date written as ``events_YYYYMMDD`` in the file name; NULL if there is no such day."""
     digits = F.regexp_extract(F.col(source_file), "events_([0-9]{8})", 1)
-    return F.to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+    return F.try_to_timestamp(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")).cast("date")
 
 
 def late_event_report(raw: DataFrame) -> DataFrame:

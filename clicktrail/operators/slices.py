@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.time import MICROS_PER_HOUR
 
-SUBSLICES = 1024  # sub-slices per hour at most; slice ids are hour * 1024 + sub
+# Slice ids are hour * SUBSLICES + part.  An hour can be split down to single
+# microseconds, so only events at one instant stay together whatever their number.
+SUBSLICES = MICROS_PER_HOUR
 
 
 def null_safe_on(keys, left: DataFrame, right: DataFrame) -> Column:

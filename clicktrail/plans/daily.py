@@ -7,7 +7,8 @@ step never overwrites the version it reads and writing a table cuts the
 lineage of the next step.  All three steps are idempotent, so a restart
 after a stop, or a re-run of the same day, gives the same tables.
 ``backfill_days`` runs the daily job day by day and records each finished
-day in a marker file, so a restart resumes at the first unfinished day.
+day of that backfill, so a restart resumes at the first unfinished day, while
+a new backfill runs every day again and picks up events that came late.
 """
 
 from __future__ import annotations
@@ -53,14 +54,12 @@ class Warehouse:
         table = self.tables[name]
         return table.read(table.commit(df))
 
-    def done_marker(self, run_date: date) -> str:
-        return os.path.join(self.out, "_done", run_date.isoformat())
-
-    def is_done(self, run_date: date) -> bool:
-        return _exists(self.spark, self.done_marker(run_date))
-
-    def mark_done(self, run_date: date) -> None:
-        _touch(self.spark, self.done_marker(run_date))
+    def unfinished_backfill(self, start: date, end: date) -> str:
+        """Folder with a marker for each finished day of the backfill to resume or begin."""
+        number = 0
+        while _exists(self.spark, os.path.join(folder := os.path.join(self.out, "_backfill", f"{start}_{end}_{number}"), str(end))):
+            number += 1
+        return folder
 
 
 def _fs(spark, path):
@@ -103,9 +102,7 @@ def daily_run(
 ) -> DataFrame:
     """Refresh sessions, upsert attribution and log health for ``run_date``."""
     wh = Warehouse(spark, root, out or new_output_dir(spark, "warehouse"))
-    row = run_day(wh, run_date, as_of, today)
-    wh.mark_done(run_date)
-    return row
+    return run_day(wh, run_date, as_of, today)
 
 
 def backfill_days(
@@ -121,11 +118,12 @@ def backfill_days(
     at midnight after the day.  Returns the final health log.
     """
     wh = Warehouse(spark, root, out or new_output_dir(spark, "warehouse"))
+    finished = wh.unfinished_backfill(start, end)
     day = start
     while day <= end:
-        if not wh.is_done(day):
+        if not _exists(spark, os.path.join(finished, str(day))):
             nxt = day + timedelta(days=1)
             run_day(wh, day, datetime.combine(nxt, time(0), tzinfo=UTC), nxt)
-            wh.mark_done(day)
+            _touch(spark, os.path.join(finished, str(day)))
         day += timedelta(days=1)
     return wh.current(HEALTH_LOG)

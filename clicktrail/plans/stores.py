@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail import config
 from clicktrail.operators import attribution, keys, monitoring, stores
 from clicktrail.plans.common import materialize, raw_events, staged
-from clicktrail.sources.tables import ATTRIBUTION_STORE, HEALTH_LOG, SESSION_STORE, read_table
+from clicktrail.sources.tables import ATTRIBUTION_STORE, HEALTH_LOG, SESSION_STORE, VersionedTable, new_output_dir, read_table
+
+
+def _versions(spark: SparkSession, root: str, name: str, out: str | None) -> tuple[VersionedTable, DataFrame]:
+    """The versioned table in ``out`` and its current rows, at first those stored in ``root``."""
+    table = VersionedTable(spark, out or new_output_dir(spark, name))
+    current = table.read()
+    return table, read_table(spark, root, name) if current is None else current
 
 
 def refresh_sessions(
     spark: SparkSession, root: str, run_date=config.RUN_DATE, today=config.TODAY, out: str | None = None
 ) -> DataFrame:
     """Rebuild every visitor seen on ``run_date`` from full history; written
-    as a new table (the stored one is only read)."""
-    new = stores.refresh_sessions(read_table(spark, root, SESSION_STORE), staged(spark, root), run_date, today)
-    return materialize(spark, new, "session_store", out)
+    as a new version of the table in ``out``, which another run continues."""
+    table, stored = _versions(spark, root, SESSION_STORE, out)
+    return table.read(table.commit(stores.refresh_sessions(stored, staged(spark, root), run_date, today)))
 
 
 def refresh_sessions_compat(
@@ -32,10 +41,11 @@ def refresh_sessions_compat(
 def upsert_attribution(
     spark: SparkSession, root: str, run_date=config.RUN_DATE, today=config.TODAY, out: str | None = None
 ) -> DataFrame:
-    """Upsert the run day's attributed purchases; written as a new table."""
+    """Upsert the run day's attributed purchases; written as a new version of
+    the table in ``out``, which another run continues."""
     fresh = attribution.attribute_purchases(staged(spark, root), run_date)
-    new = stores.upsert_attribution(read_table(spark, root, ATTRIBUTION_STORE), fresh, run_date, today)
-    return materialize(spark, new, "attribution_store", out)
+    table, stored = _versions(spark, root, ATTRIBUTION_STORE, out)
+    return table.read(table.commit(stores.upsert_attribution(stored, fresh, run_date, today)))
 
 
 def attribution_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -81,10 +91,6 @@ def health_dashboard(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
 def enforce_primary_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Accepted/rejected flag per raw row; writes the keyed table and the
     quarantine under ``out`` and returns the flags."""
-    import os
-
-    from clicktrail.sources.tables import new_output_dir
-
     flagged = keys.enforce_primary_key(raw_events(spark, root))
     base = out or new_output_dir(spark, "enforce_primary_key")
     written = materialize(spark, flagged, "flags", os.path.join(base, "flags"))
