@@ -39,9 +39,6 @@ FINE = (5, 2)
 CROWD = 50
 # Each size band reaches from one bound to this many times that bound.
 BAND_GROWTH = 1.35
-# Bands with at least so many groups get a spare one, and one more for each so many.
-SPARE_FROM = 6
-SPARE_EVERY = 12
 # Partitions of the domain to try for a set with too many empty parts.
 PARTITIONS = 6
 
@@ -91,7 +88,13 @@ class Bands:
         if differences == 0:
             return 0, 0
         needed = differences // (self.omitted + 1) + 1
-        spare = 0 if needed < SPARE_FROM else 1 + needed // SPARE_EVERY
+        # Spare groups make up for those where a small set has empty parts: as
+        # many as chance leaves empty, and some more.
+        chosen, spare = self.parts - self.omitted, 0
+        for _ in range(4):
+            features = self.bounds[band] * chosen / (self.parts * (needed + spare))
+            bare = math.comb(self.parts, chosen) * math.exp(-features) * (needed + spare)
+            spare = min(needed, round(bare + 2 * bare**0.5))
         return needed + spare, spare
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,18 +216,32 @@ def _pairs(apart: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose whole feature sets are similar enough."""
+    """The pairs whose whole feature sets are similar enough.
+
+    Similar sets differ in few features anywhere, so also in a quarter of the
+    domain.  Most pairs already differ too much there, which saves moving whole
+    sets for them.
+    """
     ratio = Fraction(str(threshold))
+    up, down = ratio.numerator, ratio.denominator
+    quarter = features.select("doc_id", F.size("features").alias("size"), F.filter("features", lambda x: x % 4 == 0).alias("features"))
+    close = _compared(pairs, quarter).where((F.col("found") - 2 * F.col("shared")) * (down + up) <= F.col("total") * (down - up))
+    close = saved(close.select("a", "b"), "close-pairs")
+    whole = _compared(close, features.withColumn("size", F.size("features")))
+    return whole.where(F.col("shared") * down >= (F.col("total") - F.col("shared")) * up).select("a", "b")
+
+
+def _compared(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """Pairs with ``shared`` features, the sum ``found`` of those given, and the sets' sizes' ``total``."""
 
     def sets(end: str) -> DataFrame:
         needed = saved(pairs.select(F.col(end).alias("doc_id")).distinct(), "pair-ids")
-        return with_rows(features, needed, "doc_id", "left_semi").select(F.col("doc_id").alias(end), F.col("features").alias(f"f{end}"))
+        return with_rows(features, needed, "doc_id", "left_semi").select(F.col("doc_id").alias(end), F.col("features").alias(f"f{end}"), F.col("size").alias(f"n{end}"))
 
-    left, right = sets("a"), sets("b")
-    shared = F.size(F.array_intersect("fa", "fb")).cast("long")
     # Hashing the second side spares sorting a copy of the first set for each pair.
-    joined = pairs.join(left, "a").join(right.hint("shuffle_hash"), "b").select("a", "b", shared.alias("s"), (F.size("fa") + F.size("fb")).cast("long").alias("t"))
-    return joined.where(F.col("s") * ratio.denominator >= (F.col("t") - F.col("s")) * ratio.numerator).select("a", "b")
+    joined = pairs.join(sets("a"), "a").join(sets("b").hint("shuffle_hash"), "b")
+    shared = F.size(F.array_intersect("fa", "fb")).cast("long").alias("shared")
+    return joined.select("a", "b", shared, (F.size("fa") + F.size("fb")).cast("long").alias("found"), (F.col("na") + F.col("nb")).cast("long").alias("total"))
 
 
 def _set_keys(batches, words):
