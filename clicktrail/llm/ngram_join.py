@@ -31,12 +31,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # Parts in a group of the feature domain, and how many a signature leaves out.
-# The second scheme has more signatures, which cover twice as many features; it
-# is for documents whose signatures are common though they are not alike.
-COARSE = (2, 1)
-FINE = (5, 2)
-# Documents with one coarse signature that are still compared pair by pair.
-CROWD = 50
+SCHEME = (2, 1)
+# Documents with one signature that are still compared pair by pair.
+CROWD = 10
 # Each size band reaches from one bound to this many times that bound.
 BAND_GROWTH = 1.35
 # Partitions of the domain to try for a set with too many empty parts.
@@ -70,7 +67,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 class Bands:
     """Size bands, and the groups of parts that each needs."""
 
-    def __init__(self, threshold: float, scheme: tuple[int, int] = COARSE):
+    def __init__(self, threshold: float, scheme: tuple[int, int] = SCHEME):
         self.ratio = Fraction(str(threshold))
         self.parts, self.omitted = scheme
         self.bounds = [1]
@@ -178,18 +175,17 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
 
     # First compare each member with the centre of its mark: the one that shares
     # most marks, as the original of many edited copies does.  What that has
-    # joined needs no more comparison; what it has not is compared pairwise.
+    # joined needs no more comparison; the rest is compared by its differences
+    # from the centre, or pair by pair where few documents share the mark.
     popular = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    centers = members.join(popular, "doc_id").groupBy("mark").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("center"))
+    centers = saved(members.join(popular, "doc_id").groupBy("mark").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("center")), "mark-centres")
     stars = members.join(centers, "mark").where("doc_id <> center")
     stars = saved(stars.select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct(), "star-pairs")
     links = saved(_similar(stars, features, threshold), "star-links")
-    groups = saved(connected_components(links), "star-components")
-    groups = groups.withColumnRenamed("id", "doc_id")
-    apart = saved(_apart(members.select("mark", "doc_id", "n"), groups), "open-marks")
-    crowded = saved(apart.where(F.col("n") > CROWD).select("doc_id").distinct(), "crowded-ids")
-    fine = with_rows(docs, crowded, "doc_id", "left_semi").mapInArrow(lambda batches: _marks(batches, words, threshold, FINE), "mark long, doc_id long")
-    rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(_pairs(_apart(fine, groups))).distinct()
+    groups = saved(connected_components(links), "star-components").withColumnRenamed("id", "doc_id")
+    apart = saved(_apart(members.where("n > 2"), groups), "open-marks")
+    crowded = apart.where(F.col("n") > CROWD).join(centers, "mark").select("center", "doc_id", "component").distinct()
+    rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(_pairs_around_centers(crowded, groups, features, threshold)).distinct()
     rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "other-pairs")
     links = saved(links.unionByName(_similar(rest, features, threshold)), "links")
 
@@ -215,6 +211,46 @@ def _pairs(apart: DataFrame) -> DataFrame:
     return one.join(two, "mark").where("a < b and component_a <> component_b").select("a", "b")
 
 
+def _pairs_around_centers(crowd: DataFrame, groups: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different components around one centre that can be similar.
+
+    Write D for the features that only one of a set S and its centre C has, and
+    c for (1 - threshold) / (1 + threshold).  Two sets link if they differ in at
+    most c (|S1| + |S2|) features, so D1 and D2 share at least half of
+    ``gap1 + gap2``, where gap = |D| - c |S|.  One of the two is not linked with
+    the centre, gap1 > c |C|, so they share more than ``half`` = (gap2 + c |C|) / 2.
+    Hence any |D2| - half features of D2 include one of D1.  The rarest are
+    taken: edited copies of one text differ from it in places of their own.  How
+    many of those a pair shares also bounds what it can share in all.
+    """
+    ratio = Fraction(str(threshold))
+    c = (1 - ratio) / (1 + ratio)
+    own = features.select("doc_id", F.col("features").alias("own"))
+    middle = features.select(F.col("doc_id").alias("center"), F.col("features").alias("middle"))
+    home = groups.select(F.col("doc_id").alias("center"), F.col("component").alias("home"))
+    sets = crowd.where("doc_id <> center").join(own, "doc_id").join(middle, "center").join(home, "center", "left")
+    sets = sets.withColumn("differing", F.concat(F.array_except("own", "middle"), F.array_except("middle", "own")))
+    # Gaps are whole numbers in units of 1 / c.denominator.
+    sets = sets.withColumn("gap", F.size("differing") * F.lit(c.denominator) - F.size("own") * F.lit(c.numerator))
+    half = F.floor((F.col("gap") + F.size("middle") * F.lit(c.numerator)) / (2 * c.denominator)).cast("int")
+    away = F.col("component") != F.coalesce("home", "center")
+    rows = saved(sets.select("center", "doc_id", "component", away.alias("away"), "gap", half.alias("half"), F.explode("differing").alias("feature")), "differences")
+
+    # A feature that one document alone has is among the rarest, but finds nothing.
+    common = rows.groupBy("center", "feature").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("sought")).where("n > 1 and sought")
+    rows = saved(with_rows(rows, saved(common.drop("sought"), "common-differences"), ["center", "feature"]), "shared-differences")
+    ranked = rows.groupBy("center", "doc_id", "component", "gap", "half").agg(F.array_sort(F.collect_list(F.struct("n", "feature"))).alias("ranked"))
+    taken = F.slice("ranked", F.lit(1), F.size("ranked") - F.col("half"))["feature"]
+    taken = ranked.where(F.size("ranked") > F.col("half")).select(
+        "center", "half", F.explode(taken).alias("feature"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"), F.col("gap").alias("gap_b")
+    )
+    seekers = rows.where("away").select("center", "feature", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("gap").alias("gap_a"))
+    met = seekers.join(taken, ["center", "feature"]).where("component_a <> component_b")
+    met = met.groupBy("center", "a", "b", "half", (F.col("gap_a") + F.col("gap_b")).alias("gaps")).agg(F.count(F.lit(1)).alias("shared"))
+    near = met.where((F.col("shared") + F.col("half")) * (2 * c.denominator) >= F.col("gaps"))
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose whole feature sets are similar enough.
 
@@ -256,8 +292,8 @@ def _set_keys(batches, words):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), *map(pa.array, keys)], ["doc_id", "n_shingles", "key_a", "key_b"])
 
 
-def _marks(batches, words, threshold, scheme=COARSE):
-    bands = Bands(threshold, scheme)
+def _marks(batches, words, threshold):
+    bands = Bands(threshold)
     for batch in chunks(batches):
         rows, marks = signatures(*shingle_sets(batch.column("text"), words), bands)
         yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), batch.column("doc_id").take(pa.array(rows))], ["mark", "doc_id"])

@@ -17,7 +17,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, new_output_dir(df.sparkSession, name))
 
 
-def with_rows(df: DataFrame, narrow: DataFrame, on: str, how: str = "inner", weight: str = "1") -> DataFrame:
+def with_rows(df: DataFrame, narrow: DataFrame, on: str | list[str], how: str = "inner", weight: str = "1") -> DataFrame:
     """Join ``df`` with a saved table of few numeric columns.
 
     The narrow table is broadcast only if it is within ``BROADCAST_ROWS``, which

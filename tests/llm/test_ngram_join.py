@@ -65,5 +65,23 @@ def test_large_group_of_near_copies(spark):
     assert got == brute_force(docs, 80, 5)
 
 
+def test_crowd_far_from_its_original(spark):
+    """Most copies are too far from the original, but some of them are close to each other."""
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words)]
+    for family in range(25):
+        copy = [f"f{family}" if rng.random() < 0.05 else w for w in words]
+        for _ in range(3):
+            texts.append(" ".join(f"y{rng.randint(0, 9)}" if rng.random() < 0.015 else w for w in copy if rng.random() > 0.004))
+    rng.shuffle(texts)
+    docs = list(enumerate(texts))
+    for percent, size in ((85, 4), (80, 5)):
+        got = link_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), percent / 100, size).collect()
+        want = brute_force(docs, percent, size)
+        assert 5 < len({c for _, c in want.values()}) < 70
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_empty_table(spark):
     assert link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
