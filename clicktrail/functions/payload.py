@@ -19,15 +19,24 @@ def _col(c) -> Column:
 
 
 def parsed_payload(event_data) -> Column:
-    """VARIANT of the payload, NULL when it is not one valid JSON text."""
-    return F.try_parse_json(_col(event_data))
+    """VARIANT of the payload, NULL when it is not one valid JSON text.
+
+    It is also NULL for an object that repeats a key, as its value is undefined.
+    """
+    return F.when(is_valid_json(event_data), F.try_parse_json(_col(event_data)))
 
 
 def is_valid_json(event_data) -> Column:
-    """True when the text is one valid JSON value (NULL for NULL text)."""
-    return F.when(_col(event_data).isNull(), F.lit(None)).otherwise(
-        F.try_parse_json(_col(event_data)).isNotNull()
-    )
+    """True when the text is one valid JSON value (NULL for NULL text).
+
+    Spark's parsers ignore what follows the first value.  Text that is valid both
+    as the only element of an array and as a member of an object is one value.
+    """
+    text, broken = _col(event_data), "_corrupt_record"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {broken} string", strict)
+    return F.when(text.isNotNull(), element.isNotNull() & member[broken].isNull())
 
 
 def payload_text(variant, key: str) -> Column:
@@ -44,6 +53,12 @@ def payload_revenue(variant) -> Column:
     return payload_text(variant, "revenue").try_cast(MONEY)
 
 
+def payload_revenue_number(variant) -> Column:
+    """Top-level ``revenue`` as an unrounded double, NULL if it is not numeric."""
+    text = F.trim(payload_text(variant, "revenue"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+
+
 def payload_transaction_id(variant) -> Column:
     """Top-level ``transaction_id`` as text."""
     return payload_text(variant, "transaction_id")
@@ -57,7 +72,7 @@ def canonical_payload(event_data) -> Column:
     is.  A one-letter tag keeps the two kinds apart.
     """
     text = _col(event_data)
-    as_json = F.to_json(F.try_parse_json(text))
+    as_json = F.to_json(parsed_payload(text))
     return F.when(text.isNull(), F.lit(None)).otherwise(
         F.coalesce(F.concat(F.lit("j"), as_json), F.concat(F.lit("t"), text))
     )

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import ADD_TO_CART, PURCHASE, QualityConfig
 from clicktrail.functions.bots import is_crawler
-from clicktrail.functions.payload import canonical_payload, parsed_payload, payload_revenue
+from clicktrail.functions.payload import canonical_payload, is_valid_json, parsed_payload, payload_revenue, payload_revenue_number
 from clicktrail.functions.time import MICROS_PER_DAY, hours_between, seconds_between, utc_date
 from clicktrail.operators.slices import DEFAULT_SLICER, TimeSlicer, line_block
 from clicktrail.operators.staging import unified_client
@@ -129,8 +129,7 @@ STATE_PARTS = ("totals", "keys", "dups", "names", "days", "clients", "blocks", "
 
 def _totals(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
     as_of = F.lit(cfg.as_of)
-    payload = parsed_payload("event_data")
-    revenue = payload_revenue(payload)
+    revenue = payload_revenue_number(parsed_payload("event_data"))
     return raw.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("pkey").isNull()).alias("null_key"),
@@ -143,7 +142,7 @@ def _totals(raw: DataFrame, cfg: QualityConfig) -> DataFrame:
         ).alias("bad_ts"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
-        F.count_if(F.col("event_data").isNotNull() & payload.isNull()).alias("bad_json"),
+        F.count_if(~is_valid_json("event_data")).alias("bad_json"),
         F.count_if((F.col("event_name") == F.lit(PURCHASE)) & (revenue <= F.lit(cfg.revenue_threshold))).alias("bad_revenue"),
         F.count_if(is_crawler("user_agent", cfg.bot_regex)).alias("bots"),
     )

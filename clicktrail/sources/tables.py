@@ -68,6 +68,23 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "erro
     return df.sparkSession.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def append_missing(df: DataFrame, path: str, keys: list[str], partition_by=None) -> DataFrame:
+    """Append the rows of ``df`` whose keys the table at ``path`` lacks; return the table.
+
+    A repeated run, or one after a stop, adds only what is not there yet.
+    """
+    reader = df.sparkSession.read.schema(df.schema)
+    if folder_exists(df.sparkSession, path):
+        df = df.join(reader.parquet(path).select(*keys), keys, "left_anti").select(*df.columns)
+    df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+    return reader.parquet(path)
+
+
 class VersionedTable:
     """A table kept as numbered versions ``<base>/v=000001-<attempt>`` ...
 

@@ -25,17 +25,27 @@ def brute_force_records(lines):
         if no == 1 and line.startswith("﻿"):
             line = line[1:]
         text_lines.append((no, line))
-    records, cur, start, quotes = [], [], None, 0
+    records, cur, start = [], [], None
+    quoted, field_start = False, True
     for no, line in text_lines:
         if not cur:
             start = no
         cur.append(line)
-        quotes += line.count('"')
-        if quotes % 2 == 0:
+        i = 0
+        while i < len(line):
+            if quoted and line[i : i + 2] == '""':
+                i += 1
+            elif quoted and line[i] == '"':
+                quoted = False
+            elif not quoted and field_start and line[i] == '"':
+                quoted = True
+            field_start = not quoted and line[i] == ","
+            i += 1
+        if not quoted:
             text = "\n".join(cur)
             if text != "":
                 records.append((start, text))
-            cur, quotes = [], 0
+            cur, field_start = [], True
     if cur:
         records.append((start, "\n".join(cur)))
     return records
@@ -190,3 +200,15 @@ def test_read_delivery_gives_the_feed_lines(spark, tmp_path):
             out.write("\n".join(line for _, line in sorted(ls)) + "\n")
     got = feed.read_delivery(spark, str(tmp_path))
     assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
+
+
+def test_stray_quote_costs_one_record(spark, monkeypatch):
+    """Deliberately broken lines, made up for the test, between good records."""
+    texts = ["a,b", "1,x", 'garbage 5" line', '2,"two', '"",lines"', "3,y", '4,"z" tail', ',"","",', '5,"', '"', "6,w", '7,"q""', 'r"', "8,v"]
+    lines = [(i + 1, t) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame([("f.csv", n, t) for n, t in lines], "file_name string, line_no long, line string")
+    for block in (1_000_000, 3):
+        monkeypatch.setattr(feed, "BLOCK_LINES", block)
+        got = sorted((r.record_line, r.text) for r in feed.records(frame).collect())
+        assert got == brute_force_records(lines)
+        assert {1, 2, 3, 4, 6, 11, 14} <= {n for n, _ in got}

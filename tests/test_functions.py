@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.config import QualityConfig
+from clicktrail.functions import payload
 from clicktrail.operators import attribution, monitoring, quality, sessions, staging, stores
 from clicktrail.operators.slices import TimeSlicer
 
@@ -227,3 +228,16 @@ def test_out_of_order_by_arrival(spark):
     assert got == 1
     lags = quality.arrival_lags(raw(spark, rows), block_lines=2).where(F.col("ts") < F.col("prev_ts")).count()
     assert lags == 1
+
+
+def test_payload_validity_and_revenue(spark):
+    """Payloads made up for the test, some deliberately broken."""
+    cases = {
+        '{"revenue":1}': (True, 1.0), '{"revenue":1} x': (False, None), '{"a":1,"a":2}': (True, None), "{'a':1}": (False, None),
+        "": (False, None), "null": (True, None), "1,2": (False, None), '1,"b":2': (False, None), '{"a":1}}': (False, None),
+        '{"revenue":0.00001}': (True, 0.00001), '{"revenue":"-1e20"}': (True, -1e20), '{"revenue":"n/a"}': (True, None), None: (None, None),
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    number = payload.payload_revenue_number(payload.parsed_payload("text"))
+    got = {r[0]: (r[1], r[2]) for r in rows.select("text", payload.is_valid_json("text"), number).collect()}
+    assert got == cases

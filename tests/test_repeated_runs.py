@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators import attribution, keys, reports
 from clicktrail.operators.staging import stage_events
 from clicktrail.plans import daily, stores
+from clicktrail.plans import feed as feed_jobs
 from clicktrail.sources import feed
 from clicktrail.sources.tables import new_output_dir, read_table
 
@@ -93,3 +94,13 @@ def test_touches_are_read_for_the_days_that_count(spark, tables):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts,2025-03-01" in plan and "LessThan(ts,2025-03-09" in plan
     assert "unboundedfollowing" not in plan.lower()
+
+
+def test_ingest_again_adds_no_row(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path / "ingest")
+    first = sorted(feed_jobs.ingest_feed(spark, root, out).select("source_file", "source_line").collect())
+    rejected = spark.read.parquet(f"{out}/quarantine").count()
+    again = sorted(feed_jobs.ingest_feed(spark, root, out).select("source_file", "source_line").collect())
+    assert first and again == first
+    assert spark.read.parquet(f"{out}/events").count() == len(first)
+    assert spark.read.parquet(f"{out}/quarantine").count() == rejected
