@@ -219,9 +219,13 @@ def _pairs_around_centers(crowd: DataFrame, groups: DataFrame, features: DataFra
     most c (|S1| + |S2|) features, so D1 and D2 share at least half of
     ``gap1 + gap2``, where gap = |D| - c |S|.  One of the two is not linked with
     the centre, gap1 > c |C|, so they share more than ``half`` = (gap2 + c |C|) / 2.
-    Hence any |D2| - half features of D2 include one of D1.  The rarest are
-    taken: edited copies of one text differ from it in places of their own.  How
-    many of those a pair shares also bounds what it can share in all.
+
+    Each D is ranked by how many sets share a feature, the rarest first: edited
+    copies of one text differ from it in places of their own.  All that two sets
+    share comes at or after the first feature they share, so that feature must
+    leave enough ``left`` in both.  Other features need not find the pair.  As D2
+    holds what they share and |S2| <= |C| + |D2|, that is at least
+    (gap1 - c |C|) / (1 + c), whatever the second set is.
     """
     ratio = Fraction(str(threshold))
     c = (1 - ratio) / (1 + ratio)
@@ -233,22 +237,25 @@ def _pairs_around_centers(crowd: DataFrame, groups: DataFrame, features: DataFra
     # Gaps are whole numbers in units of 1 / c.denominator.
     sets = sets.withColumn("gap", F.size("differing") * F.lit(c.denominator) - F.size("own") * F.lit(c.numerator))
     half = F.floor((F.col("gap") + F.size("middle") * F.lit(c.numerator)) / (2 * c.denominator)).cast("int")
+    excess = F.col("gap") - F.size("middle") * F.lit(c.numerator)
     away = F.col("component") != F.coalesce("home", "center")
-    rows = saved(sets.select("center", "doc_id", "component", away.alias("away"), "gap", half.alias("half"), F.explode("differing").alias("feature")), "differences")
+    rows = saved(sets.select("center", "doc_id", "component", away.alias("away"), "gap", half.alias("half"), excess.alias("excess"), F.explode("differing").alias("feature")), "differences")
 
     # A feature that one document alone has is among the rarest, but finds nothing.
     common = rows.groupBy("center", "feature").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("sought")).where("n > 1 and sought")
-    rows = saved(with_rows(rows, saved(common.drop("sought"), "common-differences"), ["center", "feature"]), "shared-differences")
-    ranked = rows.groupBy("center", "doc_id", "component", "gap", "half").agg(F.array_sort(F.collect_list(F.struct("n", "feature"))).alias("ranked"))
-    taken = F.slice("ranked", F.lit(1), F.size("ranked") - F.col("half"))["feature"]
-    taken = ranked.where(F.size("ranked") > F.col("half")).select(
-        "center", "half", F.explode(taken).alias("feature"), F.col("doc_id").alias("b"), F.col("component").alias("component_b"), F.col("gap").alias("gap_b")
-    )
-    seekers = rows.where("away").select("center", "feature", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("gap").alias("gap_a"))
-    met = seekers.join(taken, ["center", "feature"]).where("component_a <> component_b")
-    met = met.groupBy("center", "a", "b", "half", (F.col("gap_a") + F.col("gap_b")).alias("gaps")).agg(F.count(F.lit(1)).alias("shared"))
-    near = met.where((F.col("shared") + F.col("half")) * (2 * c.denominator) >= F.col("gaps"))
-    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rows = with_rows(rows, saved(common.drop("sought"), "common-differences"), ["center", "feature"])
+    ranked = rows.groupBy("center", "doc_id", "component", "away", "gap", "half", "excess").agg(F.array_sort(F.collect_list(F.struct("n", "feature"))).alias("ranked"))
+    placed = ranked.select("*", F.posexplode("ranked.feature").alias("place", "feature")).withColumn("left", F.size("ranked") - F.col("place"))
+    placed = saved(placed.drop("ranked", "place"), "ranked-differences")
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        return rows.select("center", "feature", *(F.col(name).alias(f"{name}_{end}") for name in ("doc_id", "component", "gap", "left")))
+
+    enough = F.least("left_a", "left_b") * F.lit(2 * c.denominator) >= F.col("gap_a") + F.col("gap_b")
+    seekers = placed.where(F.col("away") & (F.col("left") * F.lit(c.denominator + c.numerator) >= F.col("excess")))
+    met = side(seekers, "a").join(side(placed.where("left > half"), "b"), ["center", "feature"])
+    met = met.where((F.col("component_a") != F.col("component_b")) & enough)
+    return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
