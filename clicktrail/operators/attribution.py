@@ -183,6 +183,41 @@ def attribute_purchases(
     return joined.select(*cols)
 
 
+def late_touch_days(
+    staged: DataFrame, delivered: DataFrame, lookback: timedelta = ATTRIBUTION_LOOKBACK, slicer: TimeSlicer = DEFAULT_SLICER
+) -> DataFrame:
+    """Purchase days whose attribution the ``delivered`` events can change.
+
+    ``staged`` holds all events, the delivered ones included.  A purchase is
+    reached if its visitor has a delivered event within the lookback.  The
+    earliest such event is the first at or after ``purchase - lookback``; the
+    latest is found by the same lookup on mirrored times.
+    """
+    purchases = kept_purchases(staged)
+    times = delivered.where(F.col(CLIENT).isNotNull() & F.col("ts").isNotNull()).select(CLIENT, "ts").distinct()
+
+    def mirrored(name: str):
+        return F.timestamp_micros(-F.unix_micros(name)).alias(name)
+
+    def nearest(times: DataFrame, purchases: DataFrame, lookback: timedelta) -> DataFrame:
+        marked = times.withColumn("_ch", F.unix_micros("ts").cast("string"))
+        found = _first_touch(times, purchases, lookback, slicer, marked)
+        return found.select("purchase_ts", F.timestamp_micros(F.col("first_click_channel").cast("long")).alias("ts"))
+
+    first = nearest(times, purchases, lookback).select("purchase_ts", F.when(F.col("ts") <= F.col("purchase_ts"), F.col("ts")).alias("first"))
+    back = nearest(times.select(CLIENT, mirrored("ts")), purchases.select("transaction_id", CLIENT, mirrored("purchase_ts")), timedelta(0))
+    back = back.select(mirrored("purchase_ts"), mirrored("ts"))
+    last = back.where(F.col("ts") >= F.col("purchase_ts") - F.lit(lookback)).select("purchase_ts", F.col("ts").alias("last"))
+    both = first.withColumn("one", F.lit(1)).unionByName(last, allowMissingColumns=True)
+    days = both.groupBy(utc_date("purchase_ts").alias("purchase_date")).agg(
+        F.count("one").alias("purchases"),
+        F.count("first").alias("reached_purchases"),
+        F.min("first").alias("first_delivered_ts"),
+        F.max("last").alias("last_delivered_ts"),
+    )
+    return days.where("reached_purchases > 0")
+
+
 def _touch_days(purchases: DataFrame, lookback: timedelta) -> DataFrame:
     start = F.col("purchase_ts") - F.lit(lookback)
     return purchases.withColumn("_day", F.explode(F.sequence(utc_date(start), utc_date("purchase_ts"))))

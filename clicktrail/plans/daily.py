@@ -54,6 +54,13 @@ class Warehouse:
         table = self.tables[name]
         return table.read(table.commit(df))
 
+    def events(self) -> DataFrame:
+        """Raw events: the history in ``root`` and what was delivered to ``out`` since."""
+        raw, delivered = raw_events(self.spark, self.root), os.path.join(self.out, "events")
+        if not _exists(self.spark, delivered):
+            return raw
+        return raw.unionByName(self.spark.read.schema(raw.schema).parquet(delivered).select(*raw.columns))
+
     def unfinished_backfill(self, start: date, end: date) -> str:
         """Folder with a marker for each finished day of the backfill to resume or begin."""
         number = 0
@@ -80,8 +87,7 @@ def _touch(spark, path) -> None:
 
 def run_day(wh: Warehouse, run_date: date, as_of: datetime, today: date) -> DataFrame:
     """One daily run on the warehouse; returns the day's health row."""
-    spark = wh.spark
-    raw = raw_events(spark, wh.root)
+    raw = wh.events()
     staged = stage_events(raw)
     sessions = stores.refresh_sessions(wh.current(SESSION_STORE), staged, run_date, today)
     wh.commit(SESSION_STORE, sessions)
