@@ -39,6 +39,7 @@ class Centroids:
     points: np.ndarray
     links: np.ndarray
     ratio: float = 1.0
+    first: int = 0  # number of the first centroid's list
 
     def near(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """(vector, centroid) pairs whose distance is within ``ratio`` of the nearest's.
@@ -110,10 +111,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     among its results.  Scores are exact cosines in double precision, ties go to
     the smaller vec_id, and a query gets all there are if fewer than
     ``neighbours``.  Vectors that are NULL, zero, or hold NULL or non-finite
-    components take no part, nor do those of another length than the first.
+    components take no part; the others are compared with those of their own
+    length.  Rows may repeat, and a vec_id with several vectors counts with the
+    nearest one.
     """
     sound = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-    pick = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(sound)
+    pick = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(sound).distinct()
     # Of equal vectors only the first few ids can be among the nearest.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     held = saved(pick(vectors).withColumn("copy", copy).where(F.col("copy") <= neighbours + 1).drop("copy"), "vectors")
@@ -121,14 +124,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     sample = held.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     if sample.empty:
         return held.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    length = len(sample.embedding[0])
-    held, queries = (df.where(F.size("embedding") == length) for df in (held, queries))
-    known = unit(np.stack([v for v in sample.embedding if len(v) == length]))
-    lists = int(min(MOST_LISTS, max(1, held.count() // LIST_LENGTH), max(1, len(known) // 20)))
-    centroids = train(known, lists, neighbours)
+    centroids, lists = {}, 0
+    known = dict(list(sample.embedding.groupby(sample.embedding.map(len))))
+    size = F.size("embedding").alias("length")
+    for length, n in sorted(held.where(size.isin(list(known))).groupBy(size).count().collect()):
+        points = unit(np.stack(known[length]))
+        own = int(min(MOST_LISTS, max(1, n // LIST_LENGTH), max(1, len(points) // 20)))
+        centroids[length] = train(points, own, neighbours)
+        centroids[length].first = lists
+        lists += own
 
     index = saved(_place(held, centroids, BORDER), "posting-lists")
-    found = saved(_search(index, _place(queries, centroids, centroids.ratio), neighbours), "neighbours")
+    found = saved(_search(index, _place(queries, centroids), neighbours), "neighbours")
     # Lists with too few vectors: ask all lists, which is exact.
     enough = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= neighbours)
     short = saved(queries.join(enough.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti"), "short-queries")
@@ -138,16 +145,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     return found.join(enough, "query_id", "left_semi").unionByName(rest)
 
 
-def _place(vectors: DataFrame, centroids: Centroids, ratio: float) -> DataFrame:
-    """One row for each list near a vector."""
+def _place(vectors: DataFrame, centroids: dict[int, Centroids], ratio: float | None = None) -> DataFrame:
+    """One row for each list near a vector, by default within the fitted ratio.
+
+    Lists hold vectors of one length.  A length so rare that the sample has none
+    of it has no centroids, but one list.
+    """
 
     def place(frames):
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                part = frame.iloc[start : start + 1000]
-                points = unit(np.stack(part.embedding))
-                row, at = np.nonzero(np.ones((len(part), len(centroids.points)))) if np.isinf(ratio) else centroids.near(points, ratio)
-                yield part.iloc[row].assign(list=at.astype(np.int32))
+            for length, same in frame.groupby(frame.embedding.map(len)):
+                if length not in centroids:
+                    yield same.assign(list=np.int32(-length))
+                    continue
+                near = centroids[length]
+                for start in range(0, len(same), 1000):
+                    part = same.iloc[start : start + 1000]
+                    within = near.ratio if ratio is None else ratio
+                    row, at = np.nonzero(np.ones((len(part), len(near.points)))) if np.isinf(within) else near.near(unit(np.stack(part.embedding)), within)
+                    yield part.iloc[row].assign(list=(near.first + at).astype(np.int32))
 
     return vectors.mapInPandas(place, "vec_id long, embedding array<double>, list int")
 
@@ -155,7 +171,7 @@ def _place(vectors: DataFrame, centroids: Centroids, ratio: float) -> DataFrame:
 def _search(index: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame:
     """Compare queries with the lists they chose, in groups of bounded size."""
     queries = saved(queries, "list-queries")
-    # At most MOST_LISTS rows each.
+    # One row for each list: at most SAMPLE / 20, and one for each further length.
     parts = index.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / GROUP_VECTORS).cast("int").alias("parts"))
     blocks = queries.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / GROUP_QUERIES).cast("int").alias("blocks"))
     groups = F.broadcast(parts.join(blocks, "list"))
@@ -170,8 +186,12 @@ def _search(index: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame:
         ids, a, b = vectors.vec_id.to_numpy(), unit(np.stack(asked.embedding)), unit(np.stack(vectors.embedding))
         alike = a @ b.T
         alike[asked.vec_id.to_numpy()[:, None] == ids] = -np.inf
-        last = max(0, len(ids) - neighbours)
-        edge = np.partition(alike, last, axis=1)[:, last]
+        # The cut counts different ids, each by its nearest vector.
+        order = np.argsort(ids, kind="stable")
+        begin = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+        best = alike if len(begin) == len(ids) else np.maximum.reduceat(alike[:, order], begin, axis=1)
+        last = max(0, best.shape[1] - neighbours)
+        edge = np.partition(best, last, axis=1)[:, last]
         row, at = np.nonzero((alike >= edge[:, None] - 1e-9) & (alike > -np.inf))
         score = np.einsum("ij,ij->i", a[row], b[at])
         return pd.DataFrame({"query_id": asked.vec_id.to_numpy()[row], "vec_id": ids[at], "score": score})

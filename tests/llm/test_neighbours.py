@@ -37,6 +37,33 @@ def test_odd_vectors_and_copies(spark):
     assert search(spark, vectors[:7], 2) == {}
 
 
+def test_repeated_rows_take_no_places(spark):
+    rng = np.random.default_rng(8)
+    vectors = [(i, [float(x) for x in np.float32(rng.normal(size=3))]) for i in range(40)] + [(i, [1.0, 2.0, 0.5]) for i in range(40, 50)]
+    assert search(spark, [v for v in vectors for _ in range(7)], 2) == brute_force(vectors, range(0, 50, 2), 5)
+
+
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    vectors = [(0, [1.0, 0.0])] + [(1, [1.0, i / 1000]) for i in range(1, 9)] + [(i, [1.0, i / 10]) for i in range(3, 13, 2)]
+    assert [v for v, _ in search(spark, vectors, 2)[0]] == [1, 3, 5, 7, 9]
+
+
+def test_each_length_is_searched_by_itself(spark):
+    rng = np.random.default_rng(5)
+    made = lambda ids, size: [(i, [float(x) for x in np.float32(rng.normal(size=size))]) for i in ids]
+    parts = [made(range(0, 60), 4), made(range(60, 90), 3), made(range(90, 93), 7)]
+    want = {}
+    for part in parts:
+        want |= brute_force(part, [i for i, _ in part if i % 2 == 0], 5)
+    assert search(spark, sum(parts, []), 2) == want
+
+
+def test_a_length_outside_the_sample_is_searched_too(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE", 1)
+    vectors = [(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [1.0, 2.0, 3.0]), (3, [3.0, 2.0, 1.0])]
+    assert search(spark, vectors, 2) == brute_force(vectors[:2], [0], 5) | brute_force(vectors[2:], [2], 5)
+
+
 def test_recall(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
