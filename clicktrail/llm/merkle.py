@@ -1,13 +1,14 @@
 """Merkle-tree fingerprints of documents, with Spark's own functions only.
 
 A text is a list of sections (ended by a blank line), a section one of
-paragraphs (lines), and a paragraph one of leaves (clauses).  A leaf's hash is
-taken over its text and every other hash over the hashes below it, so the roots
-of two trees are equal exactly if the texts are.  The pieces keep their white
-space and punctuation; joined they are the text again.
+paragraphs (lines), and a paragraph one of leaves (clauses, or parts of long
+ones).  A leaf's hash is taken over its text and every other hash over the hashes
+below it, so the roots of two trees are equal exactly if the texts are.  The
+pieces keep their white space and punctuation; joined they are the text again.
 
 A fingerprint reads ``root:leaves``: the root hash, then the start of each leaf's
-hash, with ``.`` between paragraphs and ``/`` between sections.
+hash followed by the leaf's length, with ``.`` between paragraphs and ``/``
+between sections.
 """
 
 from __future__ import annotations
@@ -19,15 +20,21 @@ from clicktrail.llm.store import in_slices, saved, with_rows
 
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
-LEAF_END = r"(?<=[.!?,;:|] )"
+# Long clauses end after words with certain last letters, so that the same words
+# are cut alike wherever they stand; without such a word, at the last blank in
+# reach, or else at full length.
+CLAUSE_END = r"(?:[.!?,;:|] |[。！？，；：、])"
+LONG_END = r"(?:[.!?,;:|dnstDNST0-4\x{80}-\x{10FFFF}] |[。！？，；：、])"
+LEAF = rf"(?s).{{0,9}}?{CLAUSE_END}|.{{10,30}}?{LONG_END}|.{{11,31}} |.{{1,32}}"
 
 # Hex digits of a leaf's hash that a fingerprint shows.
 LEAF_DIGITS = 8
 
 
 def tree(text: Column) -> Column:
-    """Hashes of all leaves, by section and paragraph (NULL: as empty text)."""
-    leaves = lambda paragraph: F.transform(F.split(paragraph, LEAF_END), F.md5)
+    """Hash and length of all leaves, by section and paragraph (NULL: as empty text)."""
+    leaf = lambda text: F.concat(F.md5(text), F.char_length(text).cast("string"))
+    leaves = lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(LEAF), F.lit(0)), leaf)
     paragraphs = lambda section: F.transform(F.split(section, PARAGRAPH_END), leaves)
     return F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_END), paragraphs)
 
@@ -36,19 +43,40 @@ def fingerprint(tree: Column) -> Column:
     """The fingerprint of a column of trees."""
     above = lambda hashes: F.md5(F.array_join(hashes, " "))
     root = above(F.transform(tree, lambda section: above(F.transform(section, above))))
-    short = lambda paragraph: F.array_join(F.transform(paragraph, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), " ")
+    short = lambda paragraph: F.array_join(F.transform(paragraph, lambda leaf: F.concat(F.substring(leaf, 1, LEAF_DIGITS), F.substring(leaf, 33, 9))), " ")
     shown = F.array_join(F.transform(tree, lambda section: F.array_join(F.transform(section, short), ".")), "/")
     return F.concat(root, F.lit(":"), shown)
 
 
 def leaves(fingerprint: Column) -> Column:
-    """The different leaves that a fingerprint shows."""
-    return F.array_distinct(F.split(F.substring_index(fingerprint, ":", -1), "[ ./]"))
+    """All leaves that a fingerprint shows."""
+    return F.array_remove(F.split(F.substring_index(fingerprint, ":", -1), "[ ./]"), "")
 
 
 def likeness(one: Column, two: Column) -> Column:
-    """Share of leaves, given as ``leaves``, that two fingerprints have in common: 0 to 1."""
-    return 2.0 * F.size(F.array_intersect(one, two)) / (F.size(one) + F.size(two))
+    """Share of text in leaves, given as ``leaves``, that two fingerprints have in common: 0 to 1.
+
+    A leaf that repeats counts as often as both have it.
+    """
+    # A number for each leaf: its hash, length and side, from high bits to low.
+    length = lambda leaf: F.substring(leaf, LEAF_DIGITS + 1, 9).cast("long")
+    number = lambda leaf, side: F.shiftleft(F.xxhash64(leaf), 7).bitwiseOR(length(leaf) * 2 + side)
+    numbers = [F.transform(one, lambda leaf: number(leaf, 0)), F.transform(two, lambda leaf: number(leaf, 1))]
+    # In their order, each leaf of the second text takes an equal one of the first's.
+    zero = F.lit(0).cast("long")
+    begin = F.struct(zero.alias("leaf"), zero.alias("free"), zero.alias("common"), zero.alias("total"))
+
+    def step(state, number):
+        leaf, size, second = F.shiftright(number, 1), F.shiftright(number, 1).bitwiseAND(63), number.bitwiseAND(1) == 1
+        free = F.when(state["leaf"] == leaf, state["free"]).otherwise(zero)
+        return F.struct(
+            leaf.alias("leaf"),
+            F.when(second, F.greatest(free - 1, zero)).otherwise(free + 1).alias("free"),
+            F.when(second & (free > 0), state["common"] + size).otherwise(state["common"]).alias("common"),
+            (state["total"] + size).alias("total"),
+        )
+
+    return F.aggregate(F.sort_array(F.concat(*numbers)), begin, step, lambda s: F.when(s["total"] > 0, 2.0 * s["common"] / s["total"]).otherwise(1.0))
 
 
 def changed_paragraphs(one: Column, two: Column) -> Column:
@@ -96,15 +124,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     doc_id must not repeat.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    after = with_rows(texts, next_documents(docs), "doc_id").select(
-        F.col("for_doc").alias("doc_id"), F.left("text", "wanted").alias("head"), fingerprint(tree(F.col("text"))).alias("next_print")
-    )
+    after = with_rows(texts, next_documents(docs), "doc_id").select(F.col("for_doc").alias("doc_id"), F.left("text", "wanted").alias("head"), tree(F.col("text")).alias("next"))
+    after = after.select("doc_id", "head", fingerprint(F.col("next")).alias("next_print"))
     edited = texts.join(after, "doc_id").withColumn("n_chars", F.char_length("text"))
     edited = edited.withColumn("edited", F.concat(F.expr("left(text, n_chars - cast(floor(n_chars / 4) as int))"), "head"))
     edited = edited.select("doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"), tree(F.col("text")).alias("own"), tree(F.col("edited")).alias("other"), "next_print")
     prints = edited.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("other")).alias("edited_fingerprint"), "next_print")
-    sets = prints.select("*", *[leaves(F.col(c)).alias(f"_{c}") for c in ("fingerprint", "edited_fingerprint", "next_print")])
-    return sets.select(
+    listed = prints.select("*", *[leaves(F.col(c)).alias(f"_{c}") for c in ("fingerprint", "edited_fingerprint", "next_print")])
+    return listed.select(
         *prints.columns[:-1],
         likeness(F.col("_fingerprint"), F.col("_edited_fingerprint")).alias("near_edited"),
         likeness(F.col("_fingerprint"), F.col("_next_print")).alias("near_next"),

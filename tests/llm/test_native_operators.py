@@ -45,6 +45,26 @@ def test_edited_texts(spark):
     assert all(len(t) == 1 for t in prints.values()) and len(prints) == len(set(texts))
 
 
+def test_edits_of_texts_without_clauses_are_located(spark):
+    words = " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[i * i % 26]}{i * 7919 % 1000}" for i in range(400))
+    texts = [words, "same words again " * 100, "x" * 900, "字" * 900, "One. " * 300, "Z\n" * 500]
+    rows = merkle.compare_with_edits(frame(spark, texts)).collect()
+    assert all(0.7 <= r.near_edited <= 0.8 for r in rows) and all(r.near_next < 0.1 for r in rows)
+
+
+def test_likeness_counts_repeated_leaves_by_length(spark):
+    pairs = [("a. a. a. long one. ", "a. long one. b. "), ("", ""), ("", "a"), ("a. b. ", "b. a. ")]
+    both = spark.createDataFrame(pairs, "x string, y string").select(*[merkle.leaves(merkle.fingerprint(merkle.tree(F.col(c)))).alias(c) for c in "xy"])
+    found = [r[0] for r in both.select(merkle.likeness(F.col("x"), F.col("y"))).collect()]
+    assert found == [2 * 13 / 35, 1.0, 0.0, 1.0]
+
+
+def test_resumes_after_an_insertion(spark):
+    words = " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[i * i % 26]}{i * 7919 % 1000}" for i in range(400))
+    both = spark.createDataFrame([(words, "new " + words)], "x string, y string").select(*[merkle.leaves(merkle.fingerprint(merkle.tree(F.col(c)))).alias(c) for c in "xy"])
+    assert both.select(merkle.likeness(F.col("x"), F.col("y"))).first()[0] > 0.9
+
+
 def test_changed_branches_are_located(spark):
     pairs = [("a\nb. c\n\nd", "a\nb. X\n\nd"), ("a", "a"), ("a\n\nb", "a\n\nb\nc")]
     both = spark.createDataFrame(pairs, "x string, y string").select(*[merkle.fingerprint(merkle.tree(F.col(c))).alias(c) for c in "xy"])
