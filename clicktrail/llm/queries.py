@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import host_reputation, language, merkle, neighbours, ngram_join, packing, prefix_bpe, repeated_spans, secrets, sharding
+from clicktrail.llm import aligned_pieces, host_reputation, language, merkle, neighbours, ngram_join, packing, prefix_bpe, repeated_spans, secrets, sharding
 from clicktrail.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 URL_RULES = [
     host_reputation.Rule(True, "com", "/"),
@@ -95,3 +96,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def piece_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and their decoded text, as digests."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    return aligned_pieces.encoding_digests(read_table(spark, root, "documents"), model)
