@@ -20,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.spans import LOWER, chunks, mix, ranges, running_hash, span_hash, symbols_of, word_hashes, word_spans
@@ -165,10 +165,10 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     copies = sets.where("first_id < doc_id or n_shingles = 0").select("doc_id").distinct()
     marks = with_rows(docs, copies, "doc_id", "left_anti").mapInArrow(lambda batches: _marks(batches, words, threshold), "mark long, doc_id long")
 
-    # One popular mark can belong to very many documents: count before the
-    # shuffle, then join, which adaptive execution can split.
-    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(marks.join(shared, "mark"), "shared-marks")
+    # Most marks belong to one document alone.  Marks are dealt out once, and only
+    # shared ones are written.
+    count = F.count(F.lit(1)).over(Window.partitionBy("mark"))
+    members = saved(marks.withColumn("n", count).where("n > 1"), "shared-marks")
 
     features = with_rows(docs, saved(members.select("doc_id").distinct(), "compared-ids"), "doc_id", "left_semi")
     features = saved(features.dropDuplicates(["doc_id"]).mapInArrow(lambda batches: _features(batches, words), "doc_id long, features array<long>"), "compared-sets")
@@ -177,14 +177,19 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     # most marks, as the original of many edited copies does.  What that has
     # joined needs no more comparison; the rest is compared by its differences
     # from the centre, or pair by pair where few documents share the mark.
+    # Crowded marks whose centres share marks with a better one take that instead,
+    # so that a document has few centres to differ from.
     popular = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    centers = saved(members.join(popular, "doc_id").groupBy("mark").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("center")), "mark-centres")
-    stars = members.join(centers, "mark").where("doc_id <> center")
+    centers = members.join(popular, "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id")).alias("best"))
+    centers = saved(centers.select("mark", "best.weight", F.col("best.doc_id").alias("center")), "mark-centres")
+    near = members.join(centers, "mark")
+    crowds = _around_few(near.where(F.col("n") > CROWD))
+    stars = near.select("doc_id", "center").unionByName(crowds.select("doc_id", "center")).where("doc_id <> center")
     stars = saved(stars.select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct(), "star-pairs")
     links = saved(_similar(stars, features, threshold), "star-links")
     groups = saved(connected_components(links), "star-components").withColumnRenamed("id", "doc_id")
     apart = saved(_apart(members.where("n > 2"), groups), "open-marks")
-    crowded = apart.where(F.col("n") > CROWD).join(centers, "mark").select("center", "doc_id", "component").distinct()
+    crowded = apart.where(F.col("n") > CROWD).join(crowds, ["mark", "doc_id"]).select("center", "doc_id", "component").distinct()
     rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(_pairs_around_centers(crowded, groups, features, threshold)).distinct()
     rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "other-pairs")
     links = saved(links.unionByName(_similar(rest, features, threshold)), "links")
@@ -197,6 +202,24 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     )
 
 
+def _around_few(crowded: DataFrame) -> DataFrame:
+    """``(mark, doc_id, center)`` of crowded marks, with few centres for each document.
+
+    A centre that shares a mark with a heavier one gives way to the heaviest such,
+    until none does.  Weights grow along the way, so this ends.
+    """
+    centers = crowded.select("center").distinct()
+    steps = crowded.select(F.col("doc_id").alias("center"), F.col("center").alias("other"), "weight").join(centers, "center", "left_semi")
+    steps = saved(steps.groupBy("center").agg(F.max(F.struct("weight", "other"))["other"].alias("next")), "centre-steps")
+    while True:
+        further = steps.select(F.col("center").alias("next"), F.col("next").alias("last"))
+        ahead = saved(steps.join(further, "next").select("center", F.col("last").alias("next"), (F.col("last") != F.col("next")).alias("moved")), "centre-steps")
+        steps = ahead.drop("moved")
+        if ahead.where("moved").isEmpty():
+            break
+    return saved(crowded.select("mark", "doc_id", "center").join(steps, "center").select("mark", "doc_id", F.col("next").alias("center")), "crowded-marks")
+
+
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members, with their component, of the marks that more than one component shares."""
     placed = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
