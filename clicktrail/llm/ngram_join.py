@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.spans import LOWER, chunks, mix, ranges, running_hash, span_hash, symbols_of, word_hashes, word_spans
-from clicktrail.llm.store import saved, with_rows
+from clicktrail.llm.store import saved, with_row_ids, with_rows
 from clicktrail.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -145,20 +145,27 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.
 
 
 def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every document.
+    """``(doc_id, n_shingles, component_id)`` for every document.
 
     Words are what stands between ASCII white space, with A-Z lower-cased.  A
     document's features are its distinct runs of ``words`` words.  Two documents
     link when their sets' Jaccard similarity is at least ``threshold``;
-    ``component_id`` is the smallest doc_id reachable by links.  ``n_links``
-    counts the compared sets that link with the document's set.
+    ``component_id`` is the smallest doc_id reachable by links.
 
     A document without words (or with a NULL text) has no features, links with
     nothing and is its own component.  Documents with equal sets count as one
     set from the start, so any number of copies costs one comparison.  Rows that
-    repeat a doc_id count as copies of each other.  Other columns are ignored.
+    repeat a doc_id are judged each by its own text.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    rows = with_row_ids(docs.select("doc_id", "text"))
+    groups = _groups(rows.select(F.col("_row").alias("doc_id"), "text"), threshold, words)
+    groups = saved(groups.withColumnsRenamed({"doc_id": "_row", "component_id": "group"}).join(rows.select("_row", "doc_id"), "_row"), "row-groups")
+    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(smallest, "group").select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` of documents whose doc_id does not repeat."""
     sets = saved(docs.mapInArrow(lambda batches: _set_keys(batches, words), "doc_id long, n_shingles long, key_a long, key_b long"), "shingle-sets")
     same = sets.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     sets = saved(sets.join(same, ["n_shingles", "key_a", "key_b"], "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "set-copies")
@@ -171,7 +178,7 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     members = saved(marks.withColumn("n", count).where("n > 1"), "shared-marks")
 
     features = with_rows(docs, saved(members.select("doc_id").distinct(), "compared-ids"), "doc_id", "left_semi")
-    features = saved(features.dropDuplicates(["doc_id"]).mapInArrow(lambda batches: _features(batches, words), "doc_id long, features array<long>"), "compared-sets")
+    features = saved(features.mapInArrow(lambda batches: _features(batches, words), "doc_id long, features array<long>"), "compared-sets")
 
     # First compare each member with the centre of its mark: the one that shares
     # most marks, as the original of many edited copies does.  What that has
@@ -195,11 +202,7 @@ def link_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: i
     links = saved(links.unionByName(_similar(rest, features, threshold)), "links")
 
     found = connected_components(links).withColumnRenamed("id", "first_id")
-    degree = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count(F.lit(1)).alias("n_links"))
-    found = found.join(degree, "first_id", "left")
-    return sets.join(found, "first_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return sets.join(found, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 
 def _around_few(crowded: DataFrame) -> DataFrame:

@@ -85,3 +85,11 @@ def test_crowd_far_from_its_original(spark):
 
 def test_empty_table(spark):
     assert link_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_ids_lose_no_link(spark):
+    """Two texts that share an id are told apart, and each keeps its own links."""
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 100))
+    rows = [(4, text(0)), (4, text(500)), (7, text(0) + " end"), (9, text(500) + " end"), (2, text(900)), (2, text(900))]
+    got = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (2, 2), (4, 4), (4, 4), (7, 4), (9, 4)]
