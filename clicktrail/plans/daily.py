@@ -4,16 +4,18 @@
 logs the day's health row.  Every table is written as a new committed
 version (``clicktrail.sources.tables.VersionedTable``) under ``out``, so a
 step never overwrites the version it reads and writing a table cuts the
-lineage of the next step.  All three steps are idempotent, so a restart
-after a stop, or a re-run of the same day, gives the same tables.
-``backfill_days`` runs the daily job day by day and records each finished
-day of that backfill, so a restart resumes at the first unfinished day, while
-a new backfill runs every day again and picks up events that came late.
+lineage of the next step.
+
+A day's result depends on the tables it started from, so ``out/runs`` keeps a
+ledger of them.  A day that runs again starts from the tables it first saw, and
+later days that had already run follow it again.  However the days were split
+into runs, stopped or repeated, the tables are those of one run over all days.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,21 @@ from clicktrail.sources.tables import (
 )
 
 
+@dataclass(frozen=True)
+class Run:
+    """A finished day: its check time, the job it was part of, and the store versions around it."""
+
+    run_date: date
+    as_of: datetime
+    today: date
+    job: str
+    before: list[int]
+    after: list[int]
+
+
+RUN_SCHEMA = "run_date date, as_of timestamp, today date, job string, before array<int>, after array<int>"
+
+
 class Warehouse:
     """Current versions of the three stored tables under ``out``.
 
@@ -47,12 +64,22 @@ class Warehouse:
         self.tables = {n: VersionedTable(spark, os.path.join(out, n)) for n in self.NAMES}
 
     def current(self, name: str) -> DataFrame:
-        df = self.tables[name].read()
-        return read_table(self.spark, self.root, name) if df is None else df
+        return self.at(name, self.tables[name].latest() or 0)
+
+    def at(self, name: str, version: int) -> DataFrame:
+        """A version of a stored table; 0 is the table in ``root``."""
+        return self.tables[name].read(version) if version else read_table(self.spark, self.root, name)
+
+    def runs(self) -> dict[date, Run]:
+        """Finished days in order: one small row each."""
+        ledger = VersionedTable(self.spark, os.path.join(self.out, "runs")).read()
+        rows = [] if ledger is None else ledger.orderBy("run_date").collect()
+        return {r.run_date: Run(*r[:1], r.as_of.replace(tzinfo=UTC) if r.as_of.tzinfo is None else r.as_of, *r[2:]) for r in rows}
 
-    def commit(self, name: str, df: DataFrame) -> DataFrame:
-        table = self.tables[name]
-        return table.read(table.commit(df))
+    def record(self, run: Run) -> None:
+        kept = [r for day, r in self.runs().items() if day != run.run_date]
+        rows = [(r.run_date, r.as_of, r.today, r.job, r.before, r.after) for r in (*kept, run)]
+        VersionedTable(self.spark, os.path.join(self.out, "runs")).commit(self.spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1))
 
     def events(self) -> DataFrame:
         """Raw events: the history in ``root`` and what was delivered to ``out`` since."""
@@ -61,12 +88,18 @@ class Warehouse:
             return raw
         return raw.unionByName(self.spark.read.schema(raw.schema).parquet(delivered).select(*raw.columns))
 
-    def unfinished_backfill(self, start: date, end: date) -> str:
-        """Folder with a marker for each finished day of the backfill to resume or begin."""
+    def is_done(self, job: str) -> bool:
+        return _exists(self.spark, os.path.join(self.out, "_jobs", job))
+
+    def finish(self, job: str) -> None:
+        _touch(self.spark, os.path.join(self.out, "_jobs", job))
+
+    def open_job(self, name: str) -> str:
+        """The stopped job of this name, or a new one."""
         number = 0
-        while _exists(self.spark, os.path.join(folder := os.path.join(self.out, "_backfill", f"{start}_{end}_{number}"), str(end))):
+        while self.is_done(job := f"{name}_{number}"):
             number += 1
-        return folder
+        return job
 
 
 def _fs(spark, path):
@@ -85,17 +118,46 @@ def _touch(spark, path) -> None:
     fs.create(p, True).close()
 
 
-def run_day(wh: Warehouse, run_date: date, as_of: datetime, today: date) -> DataFrame:
-    """One daily run on the warehouse; returns the day's health row."""
+def midnight_after(day: date) -> datetime:
+    return datetime.combine(day + timedelta(days=1), time(0), tzinfo=UTC)
+
+
+def run_day(wh: Warehouse, run_date: date, as_of: datetime, today: date, start: list[int]) -> list[int]:
+    """One daily run from the store versions ``start``; returns the versions it wrote."""
+    sessions, attributed, log = (wh.at(name, version) for name, version in zip(wh.NAMES, start))
     raw = wh.events()
     staged = stage_events(raw)
-    sessions = stores.refresh_sessions(wh.current(SESSION_STORE), staged, run_date, today)
-    wh.commit(SESSION_STORE, sessions)
+    written = [wh.tables[SESSION_STORE].commit(stores.refresh_sessions(sessions, staged, run_date, today))]
     fresh = attribution.attribute_purchases(staged, run_date)
-    attr = wh.commit(ATTRIBUTION_STORE, stores.upsert_attribution(wh.current(ATTRIBUTION_STORE), fresh, run_date, today))
-    health = monitoring.daily_health(raw, attr, run_date, run_date, as_of)
-    log = wh.commit(HEALTH_LOG, stores.upsert_health(wh.current(HEALTH_LOG), health))
-    return log.where(F.col("monitor_date") == F.lit(run_date))
+    written.append(wh.tables[ATTRIBUTION_STORE].commit(stores.upsert_attribution(attributed, fresh, run_date, today)))
+    health = monitoring.daily_health(raw, wh.at(ATTRIBUTION_STORE, written[1]), run_date, run_date, as_of)
+    return [*written, wh.tables[HEALTH_LOG].commit(stores.upsert_health(log, health))]
+
+
+def run_days(wh: Warehouse, days: dict[date, tuple[datetime, date]], name: str) -> None:
+    """Run ``days`` (each with its check time and write date) in order, and what depends on them.
+
+    Days that had run before follow again if a day before them changes.  A job of
+    this name that was stopped goes on after its last finished day.
+    """
+    job, runs = wh.open_job(name), wh.runs()
+    known = list(runs.values())
+    # After a stop some days may still rest on tables that have been replaced.
+    outdated = [b.run_date for a, b in zip(known, known[1:]) if a.after != b.before]
+    first = min([*days, *outdated])
+    earlier = [r.after for day, r in runs.items() if day < first]
+    later = [r.before for day, r in runs.items() if day >= first]
+    state = earlier[-1] if earlier else later[0] if later else [0] * len(wh.NAMES)
+    for day in sorted({*days, *(d for d in runs if d >= first)}):
+        done = runs.get(day)
+        if done and done.job == job and done.before == state:
+            state = done.after
+            continue
+        as_of, today = days.get(day) or (done.as_of, done.today)
+        after = run_day(wh, day, as_of, today, state)
+        wh.record(Run(day, as_of, today, job, state, after))
+        state = after
+    wh.finish(job)
 
 
 def daily_run(
@@ -106,9 +168,10 @@ def daily_run(
     today: date = config.TODAY,
     out: str | None = None,
 ) -> DataFrame:
-    """Refresh sessions, upsert attribution and log health for ``run_date``."""
+    """Refresh sessions, upsert attribution and log health for ``run_date``; returns its health row."""
     wh = Warehouse(spark, root, out or new_output_dir(spark, "warehouse"))
-    return run_day(wh, run_date, as_of, today)
+    run_days(wh, {run_date: (as_of, today)}, f"day_{run_date}")
+    return wh.current(HEALTH_LOG).where(F.col("monitor_date") == F.lit(run_date))
 
 
 def backfill_days(
@@ -124,12 +187,6 @@ def backfill_days(
     at midnight after the day.  Returns the final health log.
     """
     wh = Warehouse(spark, root, out or new_output_dir(spark, "warehouse"))
-    finished = wh.unfinished_backfill(start, end)
-    day = start
-    while day <= end:
-        if not _exists(spark, os.path.join(finished, str(day))):
-            nxt = day + timedelta(days=1)
-            run_day(wh, day, datetime.combine(nxt, time(0), tzinfo=UTC), nxt)
-            _touch(spark, os.path.join(finished, str(day)))
-        day += timedelta(days=1)
+    days = [start + timedelta(days=i) for i in range((end - start).days + 1)]
+    run_days(wh, {day: (midnight_after(day), day + timedelta(days=1)) for day in days}, f"backfill_{start}")
     return wh.current(HEALTH_LOG)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from clicktrail import config
 from clicktrail.operators import attribution, quality
 from clicktrail.operators.staging import stage_events
 from clicktrail.plans.common import materialize, raw_events
-from clicktrail.plans.daily import Warehouse, run_day
+from clicktrail.plans.daily import Warehouse, midnight_after, run_days
 from clicktrail.plans.feed import load_lines
 from clicktrail.sources import feed
 from clicktrail.sources.tables import FEED_LINES, HEALTH_LOG, VersionedTable, new_output_dir, read_table
@@ -50,21 +50,24 @@ def process_delivery(
     Those are the days of its events and of the purchases within their reach,
     from ``start`` to ``end``.  Everything is kept under ``out``: a quality report
     of the delivered records as they came, events, quarantine and stored tables.
-    Every step can run again without changing its result, so a stopped job is
-    simply started again.  Returns the health log.
+    A stopped job goes on where it stopped.  A delivery that has been processed
+    changes nothing when it comes again.  Returns the health log.
     """
     wh = Warehouse(spark, root, out or new_output_dir(spark, "warehouse"))
     lines = read_table(spark, root, FEED_LINES)
-    as_of = datetime.combine(end + timedelta(days=1), time(0), tzinfo=config.UTC)
     typed = materialize(spark, feed.conform_raw_events(feed.combine_daily_files(lines)).drop("event_date"), "delivered_records")
-    report = quality.validate_events(typed, replace(config.QualityConfig(), as_of=as_of, revenue_start=start, revenue_end=end))
-    VersionedTable(spark, os.path.join(wh.out, "delivery_quality")).commit(report)
+    checks = replace(config.QualityConfig(), as_of=midnight_after(end), revenue_start=start, revenue_end=end)
+    VersionedTable(spark, os.path.join(wh.out, "delivery_quality")).commit(quality.validate_events(typed, checks))
 
     _, accepted = load_lines(spark, root, lines, wh.out)
-    reached = attribution.late_touch_days(stage_events(wh.events()), stage_events(accepted.drop("event_date")))
-    days = accepted.select("event_date").union(reached.select("purchase_date")).distinct()
-    # At most one row for each day of the period.
-    for (day,) in days.where(F.col("event_date").between(F.lit(start), F.lit(end))).orderBy("event_date").collect():
-        following = day + timedelta(days=1)
-        run_day(wh, day, datetime.combine(following, time(0), tzinfo=config.UTC), following)
+    # The rows it brought name a delivery, whatever was loaded before a stop.
+    rows = accepted.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("source_file", "source_line")), F.lit(0))).first()
+    name = f"delivery_{start}_{end}_{rows[0]}_{rows[1] & (1 << 64) - 1:016x}"
+    if not wh.is_done(f"{name}_0"):
+        reached = attribution.late_touch_days(stage_events(wh.events()), stage_events(accepted.drop("event_date")))
+        days = accepted.select("event_date").union(reached.select("purchase_date")).distinct()
+        # At most one row for each day of the period.
+        days = [day for (day,) in days.where(F.col("event_date").between(F.lit(start), F.lit(end))).collect()]
+        if days:
+            run_days(wh, {day: (midnight_after(day), day + timedelta(days=1)) for day in days}, name)
     return wh.current(HEALTH_LOG)

@@ -64,6 +64,37 @@ def test_stopped_backfill_resumes_at_the_unfinished_day(spark, tables, monkeypat
     assert ran == [7, 8, 8]
 
 
+def tables_of(spark, root, out):
+    wh = daily.Warehouse(spark, root, out)
+    return [sorted(map(repr, wh.current(name).collect())) for name in wh.NAMES]
+
+
+def test_days_split_stopped_and_repeated_give_one_result(spark, tables, monkeypatch):
+    """However the days are split, the three tables are those of one run."""
+    days = [dt.date(2025, 3, d) for d in (6, 7, 8)]
+    straight, split = new_output_dir(spark, "straight"), new_output_dir(spark, "split")
+    daily.backfill_days(spark, tables, days[0], days[2], out=straight)
+    want = tables_of(spark, tables, straight)
+    daily.daily_run(spark, tables, days[1], daily.midnight_after(days[1]), days[2], out=split)
+    real, upsert = daily.run_day, daily.stores.upsert_attribution
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # Stops within a day, after its sessions are written.
+    monkeypatch.setattr(daily.stores, "upsert_attribution", stop)
+    with pytest.raises(RuntimeError):
+        daily.backfill_days(spark, tables, days[0], days[1], out=split)
+    monkeypatch.setattr(daily.stores, "upsert_attribution", upsert)
+    # Stops between two days, so that a later day rests on replaced tables.
+    monkeypatch.setattr(daily, "run_day", lambda wh, day, *rest: stop() if day == days[1] else real(wh, day, *rest))
+    with pytest.raises(RuntimeError):
+        daily.backfill_days(spark, tables, days[0], days[0], out=split)
+    monkeypatch.setattr(daily, "run_day", real)
+    daily.daily_run(spark, tables, days[2], daily.midnight_after(days[2]), days[2] + dt.timedelta(days=1), out=split)
+    assert tables_of(spark, tables, split) == want
+
+
 @pytest.mark.parametrize("job", [stores.refresh_sessions, stores.upsert_attribution])
 def test_second_run_changes_nothing(spark, tables, job):
     out = new_output_dir(spark, "twice")
