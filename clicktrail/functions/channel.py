@@ -23,11 +23,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicktrail.config import TRACKING_PARAMETERS
-from clicktrail.functions.payload import payload_text
+from clicktrail.functions.payload import parsed_payload, payload_text
 
 _NAMES = "|".join(TRACKING_PARAMETERS)
 TRACKING_PATTERN = f"[?&]({_NAMES})=([^&#]+)"
 TRACKING_PATTERN_COMPAT = f"[?&]({_NAMES})=([^&]+)"
+# Parameters that hold the id of one click, not the name of a source.
+CLICK_IDS = ("gclid", "irclickid", "sfdr_ptcid")
 HOST_PATTERN = "://([^/]*)"
 
 
@@ -62,3 +64,14 @@ def marketing_channel(payload_variant, page_url, referrer, compat: bool = False)
         referrer_host(referrer),
         F.lit("direct"),
     )
+
+
+def channel_name(channel, event_data, page_url, referrer) -> Column:
+    """The channel under a name that groups its visits.
+
+    A channel that is a click id becomes the parameter's name, as every click
+    has an id of its own; any other stays as it is.
+    """
+    parameter = F.coalesce(_extract(_col(page_url), TRACKING_PATTERN, 1), _extract(_col(referrer), TRACKING_PATTERN, 1))
+    named = parameter.isin(*CLICK_IDS) & payload_text(parsed_payload(event_data), "utm_source").isNull()
+    return F.when(named, parameter).otherwise(_col(channel))

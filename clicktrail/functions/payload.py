@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
 
+# An object whose values are plain text, numbers, booleans or null: nearly every payload.
+_WS = r"[ \t\n\r]*+"
+_TEXT = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt])*+"'
+_VALUE = rf"(?:{_TEXT}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+|true|false|null)"
+_MEMBER = f"{_WS}{_TEXT}{_WS}:{_WS}{_VALUE}{_WS}"
+FLAT_OBJECT = rf"\A{_WS}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_WS})\}}{_WS}\z"
+
+# Pieces of rendered JSON: texts, numbers and what stands between them.
+JSON_PIECES = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,12 +41,13 @@ def is_valid_json(event_data) -> Column:
 
     Spark's parsers ignore what follows the first value.  Text that is valid both
     as the only element of an array and as a member of an object is one value.
+    Flat objects are recognised by a pattern, which spares both parsers.
     """
     text, broken = _col(event_data), "_corrupt_record"
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
     member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v string, {broken} string", strict)
-    return F.when(text.isNotNull(), element.isNotNull() & member[broken].isNull())
+    return F.when(text.rlike(FLAT_OBJECT), True).when(text.isNotNull(), element.isNotNull() & member[broken].isNull())
 
 
 def payload_text(variant, key: str) -> Column:
@@ -69,10 +80,21 @@ def canonical_payload(event_data) -> Column:
 
     Valid JSON is rendered by ``to_json`` of the VARIANT (keys sorted,
     whitespace dropped, decimal spelling normalised); other text is kept as
-    is.  A one-letter tag keeps the two kinds apart.
+    is.  Numbers written with an exponent are spelled out, within 20 digits
+    before and 18 after the point.  A one-letter tag keeps the two kinds apart.
     """
     text = _col(event_data)
     as_json = F.to_json(parsed_payload(text))
+    as_json = F.when(text.rlike("[0-9][eE][+-]?[0-9]"), _spelled_out(as_json)).otherwise(as_json)
     return F.when(text.isNull(), F.lit(None)).otherwise(
         F.coalesce(F.concat(F.lit("j"), as_json), F.concat(F.lit("t"), text))
     )
+
+
+def _spelled_out(rendered: Column) -> Column:
+    def number(piece: Column) -> Column:
+        digits = piece.try_cast("decimal(38,18)").cast("string")
+        return F.when(piece.rlike("^-?[0-9]"), F.regexp_replace(digits, r"\.?0+$", ""))
+
+    pieces = F.regexp_extract_all(rendered, F.lit(JSON_PIECES), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda p: F.coalesce(number(p), p)), "")

@@ -40,6 +40,9 @@ SESSION_COLUMNS = (
     "device",
 )
 
+# Columns of the event on which a session starts, and their names in the session.
+LANDING_COLUMNS = (("page_url", "landing_url"), ("channel_name", "entry_channel"))
+
 
 def _count(name: str):
     return F.count_if(F.col("event_name") == F.lit(name))
@@ -67,7 +70,7 @@ def _cut_pieces(events: DataFrame, gap: timedelta, slicer: TimeSlicer) -> DataFr
     ).drop("_brk")
 
 
-def _piece_aggregates(compat: bool, with_landing: bool):
+def _piece_aggregates(compat: bool, with_landing=()):
     aggs = [
         F.min("_o").alias("_first"),
         F.max("_o").alias("_last"),
@@ -92,12 +95,11 @@ def _piece_aggregates(compat: bool, with_landing: bool):
             F.max_by("channel", "_o").alias("last_channel"),
             F.min_by("device", "_o").alias("device"),
         ]
-    if with_landing:
-        aggs.append(F.min_by("page_url", "_o").alias("landing_url"))
+    aggs += [F.min_by(column, "_o").alias(name) for column, name in with_landing]
     return aggs
 
 
-def merge_pieces(pieces: DataFrame, gap: timedelta, compat: bool = False, with_landing: bool = False) -> DataFrame:
+def merge_pieces(pieces: DataFrame, gap: timedelta, compat: bool = False, with_landing=()) -> DataFrame:
     """Join per-visitor pieces into numbered sessions.
 
     ``pieces`` has one row per run of events without an inner gap, with the
@@ -134,8 +136,7 @@ def merge_pieces(pieces: DataFrame, gap: timedelta, compat: bool = False, with_l
             F.max_by("last_channel", "_last").alias("last_channel"),
             F.min_by("device", "_first").alias("device"),
         ]
-    if with_landing:
-        aggs.append(F.min_by("landing_url", "_first").alias("landing_url"))
+    aggs += [F.min_by(name, "_first").alias(name) for _, name in with_landing]
     return numbered.groupBy(CLIENT, "session_id").agg(*aggs)
 
 
@@ -165,9 +166,9 @@ def session_table(
     slicer: TimeSlicer = DEFAULT_SLICER,
     extra=(),
 ) -> DataFrame:
-    """Sessions with internal columns: ``events``, ``landing_url`` if the
-    staged rows carry ``page_url``, and the ``_first``/``_last`` order keys."""
-    with_landing = "page_url" in staged.columns
+    """Sessions with internal columns: ``events``, those of ``LANDING_COLUMNS``
+    that the staged rows carry, and the ``_first``/``_last`` order keys."""
+    with_landing = [(column, name) for column, name in LANDING_COLUMNS if column in staged.columns]
     ev = _cut_pieces(session_events(staged, compat), gap, slicer)
     pieces = ev.groupBy(CLIENT, "_slice", "_piece").agg(*_piece_aggregates(compat, with_landing))
     return merge_pieces(pieces, gap, compat, with_landing)

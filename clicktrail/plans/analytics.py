@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail import config
-from clicktrail.operators import approx, attribution, reports, sessions, staging
+from clicktrail.functions.channel import channel_name
+from clicktrail.operators import approx, attribution, channel_value, reports, sessions, staging
 from clicktrail.operators.monitoring import calendar
-from clicktrail.plans.common import raw_events, staged
+from clicktrail.plans.common import materialize, raw_events, staged
 
 
 # ------------------------------------------------------------------ staging
@@ -123,6 +124,23 @@ def unattributed_purchases(spark: SparkSession, root: str) -> DataFrame:
     return reports.unattributed_purchases(staging.purchase_events(raw), attr)
 
 
+def _staged_with_names(spark, root):
+    events = staged(spark, root, keep=("page_url", "referrer"))
+    return events.withColumn("channel_name", channel_name("channel", "event_data", "page_url", "referrer")).drop("page_url", "referrer")
+
+
+def channel_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue that would be lost without each channel."""
+    table = materialize(spark, sessions.session_table(_staged_with_names(spark, root)), "sessions")
+    return channel_value.channel_removal_effect(table)
+
+
+def acquisition_channel_value(spark: SparkSession, root: str, start=config.PERIOD_START, end=config.PERIOD_END) -> DataFrame:
+    """Returns, buyers and revenue of the visitors won through each channel, by age."""
+    events = _staged_with_names(spark, root)
+    return channel_value.acquisition_channel_value(events, attribution.attribute_purchases(events), start, end)
+
+
 # ------------------------------------------------------------------ daily reports
 
 

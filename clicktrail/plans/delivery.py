@@ -28,9 +28,10 @@ def load_csv_files(spark: SparkSession, root: str, paths: list[str], out: str |
     rejected ones to ``out/quarantine``.  A missing path raises before anything
     is written.
     """
-    lines = feed.read_delivery(spark, paths)
-    status, _ = load_lines(spark, root, lines, out or new_output_dir(spark, "load_csv_files"))
-    return feed.file_receipts(lines.select("file_name").distinct(), status)
+    status, _ = load_lines(spark, root, feed.read_delivery(spark, paths), out or new_output_dir(spark, "load_csv_files"))
+    # Empty files have no lines, so files are named by their paths.
+    names = sorted({(path.rsplit("/", 1)[-1],) for path in paths})
+    return feed.file_receipts(spark.createDataFrame(names, "file_name string"), status)
 
 
 def late_touch_backfill_plan(spark: SparkSession, root: str) -> DataFrame:

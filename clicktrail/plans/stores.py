@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail import config
-from clicktrail.operators import attribution, keys, monitoring, stores
+from clicktrail.functions.time import utc_date
+from clicktrail.operators import attribution, cleaning, keys, monitoring, stores
 from clicktrail.plans.common import materialize, raw_events, staged
-from clicktrail.sources.tables import ATTRIBUTION_STORE, HEALTH_LOG, SESSION_STORE, VersionedTable, new_output_dir, read_table
+from clicktrail.sources import feed
+from clicktrail.sources.tables import ATTRIBUTION_STORE, FEED_LINES, HEALTH_LOG, SESSION_STORE, VersionedTable, new_output_dir, read_table
 
 
 def _versions(spark: SparkSession, root: str, name: str, out: str | None) -> tuple[VersionedTable, DataFrame]:
@@ -107,3 +109,21 @@ def dedupe_events(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def stitch_client_ids(spark: SparkSession, root: str) -> DataFrame:
     """Canonical visitor per id, linking ids seen together on one event."""
     return keys.stitch_client_ids(raw_events(spark, root))
+
+
+def derive_event_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Key all loaded and newly delivered events by their content; written."""
+    loaded = raw_events(spark, root)
+    delivered = feed.conform_raw_events(feed.combine_daily_files(read_table(spark, root, FEED_LINES))).select(*loaded.columns)
+    return materialize(spark, keys.derive_event_keys(loaded.unionByName(delivered)), "keyed_events", out)
+
+
+def clean_event_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """First problem of every raw row; writes the clean event table, partitioned
+    by event_date, and the quarantine under ``out``."""
+    base = out or new_output_dir(spark, "clean_events")
+    judged = materialize(spark, cleaning.first_problem(raw_events(spark, root)), "judged", os.path.join(base, "judged"))
+    clean = judged.where("problem is null").drop("problem").withColumn("event_date", utc_date("ts"))
+    materialize(spark, clean, "clean", os.path.join(base, "clean_events"), partition_by=["event_date"])
+    materialize(spark, judged.where("problem is not null"), "quarantine", os.path.join(base, "quarantine"))
+    return judged.select("pkey", "source_file", "source_line", "problem")

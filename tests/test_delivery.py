@@ -11,6 +11,7 @@ from clicktrail.operators import attribution
 from clicktrail.operators.staging import stage_events
 from clicktrail.plans import delivery
 from clicktrail.plans.daily import Warehouse
+from clicktrail.sources import feed
 from clicktrail.sources.tables import read_table
 
 HEADER = "Pkey,ts,event_name,clientId"
@@ -35,6 +36,32 @@ def test_file_receipts(spark, tmp_path):
     assert spark.read.parquet(f"{out}/events").count() == 2
 
 
+def test_large_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up lines, some with a quoted newline, in blocks far smaller than the file."""
+    lines = [HEADER, *(f'k{i},2025-03-09 10:00:00,"page{chr(10) if i % 7 == 0 else "_"}viewed",v{"é" * (i % 5)}' for i in range(400))]
+    (tmp_path / "large.csv").write_bytes(("\n".join(lines) + "\r\n").encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    paths, usual = [str(tmp_path / "large.csv"), str(tmp_path / "empty.csv")], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (usual, "333"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            read = feed.read_delivery(spark, paths).orderBy("line_no").collect()
+            assert [(r.file_name, r.line_no, r.line) for r in read] == [("large.csv", i, line) for i, line in enumerate(("\n".join(lines) + "\r").split("\n"), 1)]
+            assert spark.read.text(paths).rdd.getNumPartitions() > (10 if size != usual else 0)
+            receipts = {r.file_name: r.accepted for r in delivery.load_csv_files(spark, data_dir("sf0.001"), paths).collect()}
+            assert receipts == {"large.csv": 400, "empty.csv": 0}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_quoted_empty_key_counts_as_a_key(spark):
+    lines = [HEADER, '"",2025-03-09 10:00:00,page_viewed,v', ",2025-03-09 10:00:00,page_viewed,v", '"",2025-03-09 11:00:00,page_viewed,v']
+    frame = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no long, line string")
+    known = spark.createDataFrame([("k",)], "pkey string")
+    assert [r.source_line for r in feed.ingest_feed(frame, known).collect()] == [2]
+    assert {(r.record_line, r.reason) for r in feed.feed_line_errors(frame, known).collect()} == {(3, "null_key"), (4, "repeated_key")}
+
+
 def test_late_touch_days_match_all_pairs(spark):
     raw = read_table(spark, data_dir("sf0.001"), "web_events")
     staged = stage_events(raw)

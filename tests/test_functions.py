@@ -241,3 +241,11 @@ def test_payload_validity_and_revenue(spark):
     number = payload.payload_revenue_number(payload.parsed_payload("text"))
     got = {r[0]: (r[1], r[2]) for r in rows.select("text", payload.is_valid_json("text"), number).collect()}
     assert got == cases
+
+
+def test_equal_json_numbers_have_one_key(spark):
+    """However a number is written, it is the same value; text that looks like one is not."""
+    same = ['{"a": 15, "b": "1e1"}', '{"b":"1e1","a":15.0}', '{"a":1.5e1,"b":"1e1"}', '{"a":150E-1,"b":"1e1"}']
+    other = ['{"a":15,"b":"10"}', '{"a":"15","b":"1e1"}', '{"a":1.5e2,"b":"1e1"}']
+    rows = spark.createDataFrame([(t,) for t in same + other], "text string").select(payload.canonical_payload("text").alias("key")).collect()
+    assert len({r.key for r in rows[: len(same)]}) == 1 and len({r.key for r in rows}) == 1 + len(other)
