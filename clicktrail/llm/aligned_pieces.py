@@ -28,6 +28,8 @@ BLANK = "▁"
 # Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 BPE_MODEL = 2
+# Text bytes handled at once: more of them repeat more words.
+TEXT_BYTES = 2 << 20
 # Longest word, in characters, that is encoded together with others.
 LONG_WORD = 64
 
@@ -371,7 +373,7 @@ def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:
 
 def _encoded(batches, model_path):
     model, library = model_of(model_path)
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=TEXT_BYTES):
         ids, first, aligned = model.encode(batch.column("text"))
         begin, end = model.spans(ids, aligned)
         shift = np.repeat(symbols_of(batch.column("text"))[1][:-1], np.diff(first))
@@ -383,7 +385,7 @@ def _encoded(batches, model_path):
 def _digests(batches, model_path):
     model, library = model_of(model_path)
     numbers = [b"%d" % i for i in range(len(model.sizes))]
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=TEXT_BYTES):
         ids, first, _ = model.encode(batch.column("text"))
         marks, decoded = [], []
         for a, b in zip(first[:-1], first[1:]):

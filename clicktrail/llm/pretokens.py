@@ -100,7 +100,7 @@ def encode_pieces(texts: list[str], encode: Callable[[list[bytes]], list[list[in
 class LibraryEncoder:
     """The tiktoken library's ids of pieces, with frequent pieces remembered."""
 
-    def __init__(self, ranks_path: str, remembered: int = 300_000):
+    def __init__(self, ranks_path: str, remembered: int = 100_000):
         ranks = read_ranks(ranks_path)
         self.library = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.remembered = remembered
