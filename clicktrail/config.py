@@ -25,6 +25,7 @@ PAGE_VIEW = "page_viewed"
 ADD_TO_CART = "product_added_to_cart"
 CHECKOUT_STARTED = "checkout_started"
 PURCHASE = "checkout_completed"
+EMAIL_LEFT = "email_filled_on_popup"
 
 # Crawler detection used by validation and by the crawler reports:
 # a case-insensitive regular expression over the user agent.

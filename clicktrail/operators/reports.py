@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.config import ADD_TO_CART, PURCHASE
+from clicktrail.config import ADD_TO_CART, CHECKOUT_STARTED, EMAIL_LEFT, PURCHASE, SESSION_GAP
 from clicktrail.functions.bots import is_crawler
 from clicktrail.functions.text import url_path
 from clicktrail.functions.time import seconds_between, utc_date, utc_hour
@@ -31,6 +31,35 @@ def channel_revenue(attribution: DataFrame) -> DataFrame:
     )
 
 
+def open_carts(staged: DataFrame, as_of, idle=SESSION_GAP) -> DataFrame:
+    """Visitors who left products in the cart, with how far they got.
+
+    Products added after the last purchase are open.  A visitor counts once it has
+    been away for longer than ``idle`` before ``as_of``; later events are ignored.
+    Both passes are aggregations, and only cart events take part in the second.
+    """
+    events = staged.where(F.col("unified_client").isNotNull() & (F.col("ts") < F.lit(as_of)))
+    latest = lambda name: F.max(F.when(F.col("event_name") == name, F.col("ts")))
+    visitors = events.groupBy("unified_client").agg(
+        F.max("ts").alias("last_seen"),
+        latest(PURCHASE).alias("last_purchase"),
+        latest(CHECKOUT_STARTED).alias("last_checkout"),
+        latest(EMAIL_LEFT).isNotNull().alias("email_left"),
+    )
+    adds = events.where(F.col("event_name") == ADD_TO_CART).select("unified_client", "ts", "channel", event_order().alias("_o"))
+    adds = adds.join(visitors.where(F.col("last_seen") < F.lit(as_of - idle)), "unified_client")
+    carts = adds.where("last_purchase is null or ts > last_purchase").groupBy("unified_client").agg(
+        F.count(F.lit(1)).alias("adds"),
+        F.min("ts").alias("first_add_ts"),
+        F.max("ts").alias("last_add_ts"),
+        F.max("last_checkout").alias("last_checkout"),
+        F.bool_or("email_left").alias("email_left"),
+        F.max_by("channel", "_o").alias("channel"),
+    )
+    started = F.coalesce(F.col("last_checkout") >= F.col("first_add_ts"), F.lit(False))
+    return carts.select("unified_client", "adds", "first_add_ts", "last_add_ts", started.alias("checkout_started"), "email_left", "channel")
+
+
 def attribution_channel_matrix(attribution: DataFrame) -> DataFrame:
     """Purchases, revenue and share of purchases per (first, last) channel pair.
 

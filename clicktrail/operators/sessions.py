@@ -213,6 +213,22 @@ def assign_sessions(
     return tagged.select(*cols, *keep)
 
 
+def merged_sessions(
+    staged: DataFrame, visitors: DataFrame, gap: timedelta = SESSION_GAP, slicer: TimeSlicer = DEFAULT_SLICER
+) -> DataFrame:
+    """Sessions over all ids of a visitor, with the number of ids in each.
+
+    ``visitors`` gives the ``canonical_client`` of every ``client_key``.  Most ids
+    stand alone, so only the others are looked up.
+    """
+    linked = visitors.where("client_key <> canonical_client").select(F.col("client_key").alias(CLIENT), "canonical_client")
+    events = staged.join(linked, CLIENT, "left").withColumn("visitor_id", F.col(CLIENT))
+    events = events.withColumn(CLIENT, F.coalesce("canonical_client", CLIENT)).drop("canonical_client")
+    ids = assign_sessions(events, gap, slicer, keep=("visitor_id",)).groupBy(CLIENT, "session_id").agg(F.count_distinct("visitor_id").alias("visitor_ids"))
+    found = session_metrics(events, gap, slicer=slicer).join(ids, [CLIENT, "session_id"])
+    return found.select(F.col(CLIENT).alias("canonical_client"), "session_id", "visitor_ids", *SESSION_COLUMNS[2:])
+
+
 def day_events(staged: DataFrame, day) -> DataFrame:
     """Staged events of one UTC day; the time range reaches the Parquet scan."""
     from datetime import datetime, time

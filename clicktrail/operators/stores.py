@@ -154,6 +154,31 @@ def compact_attribution_store(store: DataFrame) -> DataFrame:
     return chosen.select(*ATTRIBUTION_STORE_COLUMNS).unionByName(nulls)
 
 
+# Measures of a stored session, and what the drift report calls them.
+SESSION_MEASURES = {
+    "session_start": "start", "session_end": "end", "page_views": "page_views", "add_to_carts": "add_to_carts",
+    "checkouts_started": "checkouts_started", "purchases": "purchases", "session_revenue": "revenue",
+    "first_channel": "first_channel", "last_channel": "last_channel", "device": "device",
+}
+
+
+def session_store_drift(store: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored sessions that a full rebuild would change or remove, side by side.
+
+    ``fresh`` holds the sessions of all events.  Stored rows of visitors without
+    any are left alone by a rebuild, as are rows without a visitor.
+    """
+    key = ["unified_client", "session_id"]
+    stored = store.join(fresh.select("unified_client").distinct(), "unified_client", "left_semi")
+    stored = stored.select(*key, *[F.col(c).alias(f"stored_{name}") for c, name in SESSION_MEASURES.items()])
+    rebuilt = fresh.select(*key, F.lit(True).alias("_found"), *[F.col(c).alias(f"fresh_{name}") for c, name in SESSION_MEASURES.items()])
+    sides = [(f"stored_{name}", f"fresh_{name}") for name in SESSION_MEASURES.values()]
+    differs = F.array_contains(F.array(*[~F.col(a).eqNullSafe(F.col(b)) for a, b in sides]), True)
+    change = F.when(F.col("_found").isNull(), "removed").when(differs, "changed")
+    both = stored.join(rebuilt, key, "left").withColumn("change", change)
+    return both.where("change is not null").select(*key, "change", *[c for pair in sides for c in pair])
+
+
 def attribution_drift(store: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows that a fresh attribution would change, side by side."""
     s = store.where(F.col("transaction_id").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import config
 from clicktrail.functions.channel import channel_name
-from clicktrail.operators import approx, attribution, channel_value, reports, sessions, staging
+from clicktrail.operators import approx, attribution, channel_value, keys, reports, sessions, staging
 from clicktrail.operators.monitoring import calendar
 from clicktrail.plans.common import materialize, raw_events, staged
 
@@ -84,6 +84,11 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFra
     return approx.approx_session_duration_quantiles(session_metrics(spark, root))
 
 
+def visitor_merge_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions over all ids that belong to one visitor."""
+    return sessions.merged_sessions(staged(spark, root), keys.stitch_client_ids(raw_events(spark, root)))
+
+
 # ------------------------------------------------------------------ attribution
 
 
@@ -193,6 +198,11 @@ def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_pages(raw_events(spark, root))
 
 
+def open_carts(spark: SparkSession, root: str, as_of=config.AS_OF) -> DataFrame:
+    """Visitors who left products in the cart without buying."""
+    return reports.open_carts(staged(spark, root), as_of)
+
+
 def orphan_checkout_clients(spark: SparkSession, root: str) -> DataFrame:
     """Buyers who never added a product to the cart."""
     return reports.orphan_checkout_clients(raw_events(spark, root))

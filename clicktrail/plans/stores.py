@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail import config
 from clicktrail.functions.time import utc_date
 from clicktrail.operators import attribution, cleaning, keys, monitoring, stores
+from clicktrail.operators.sessions import session_metrics
 from clicktrail.plans.common import materialize, raw_events, staged
 from clicktrail.sources import feed
 from clicktrail.sources.tables import ATTRIBUTION_STORE, FEED_LINES, HEALTH_LOG, SESSION_STORE, VersionedTable, new_output_dir, read_table
@@ -56,6 +57,11 @@ def attribution_drift(spark: SparkSession, root: str) -> DataFrame:
     return stores.attribution_drift(read_table(spark, root, ATTRIBUTION_STORE), fresh)
 
 
+def session_store_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sessions that a full rebuild would change or remove."""
+    return stores.session_store_drift(read_table(spark, root, SESSION_STORE), session_metrics(staged(spark, root)))
+
+
 def compact_session_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Remove piled-up exact copies from the stored session table; written."""
     return materialize(spark, stores.compact_session_store(read_table(spark, root, SESSION_STORE)), "session_store", out)
