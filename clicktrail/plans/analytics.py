@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import config
 from clicktrail.functions.channel import channel_name
-from clicktrail.operators import approx, attribution, channel_value, keys, reports, sessions, staging
+from clicktrail.operators import approx, attribution, channel_value, keys, propensity, reports, sessions, staging
 from clicktrail.operators.monitoring import calendar
 from clicktrail.plans.common import materialize, raw_events, staged
 
@@ -84,6 +84,23 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFra
     return approx.approx_session_duration_quantiles(session_metrics(spark, root))
 
 
+def purchase_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every moment of every session with the behaviour so far and whether a purchase follows."""
+    return propensity.purchase_moments(staged(spark, root))
+
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a purchase at the latest moment of every session that has not bought before.
+
+    The model learns from four fifths of the visitors; ``held_out`` marks the rest.
+    """
+    moments = materialize(spark, purchase_training_set(spark, root), "purchase_moments")
+    moments = moments.withColumn("held_out", F.crc32("unified_client") % 5 == 0)
+    scored = propensity.score(moments, propensity.fit(moments.where("not held_out")))
+    latest = F.max_by(F.struct("cut_ts", "score", "purchased", "held_out"), "cut_ts").alias("latest")
+    return scored.groupBy("unified_client", "session_id").agg(latest).select("unified_client", "session_id", "latest.*")
+
+
 def visitor_merge_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions over all ids that belong to one visitor."""
     return sessions.merged_sessions(staged(spark, root), keys.stitch_client_ids(raw_events(spark, root)))
