@@ -38,6 +38,9 @@ HEALTH_BOT_SUBSTRINGS = ("bot", "crawler", "googlebot", "ahrefs")
 # URL query parameters whose value names the marketing channel.
 TRACKING_PARAMETERS = ("utm_source", "gclid", "irclickid", "sfdr_ptcid")
 
+# Those of them that ad networks add to the address of a click.
+CLICK_PARAMETERS = ("gclid", "irclickid", "sfdr_ptcid")
+
 SESSION_GAP = timedelta(minutes=30)
 ATTRIBUTION_LOOKBACK = timedelta(days=7)
 
@@ -47,6 +50,8 @@ PERIOD_END = date(2025, 3, 8)
 RUN_DATE = date(2025, 3, 8)
 AS_OF = datetime(2025, 3, 9, 0, 0, 0, tzinfo=UTC)
 TODAY = date(2025, 3, 9)
+# The delivery that proved faulty, by how its file names begin.
+WITHDRAWN_FILES = ("events_20250305_",)
 
 
 @dataclass(frozen=True)

@@ -25,11 +25,11 @@ from datetime import datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.config import ATTRIBUTION_LOOKBACK, PURCHASE
+from clicktrail.config import ATTRIBUTION_LOOKBACK, CLICK_PARAMETERS, PURCHASE
 from clicktrail.functions.payload import parsed_payload, payload_transaction_id
 from clicktrail.functions.time import utc_date
 from clicktrail.operators.slices import DEFAULT_SLICER, TimeSlicer
-from clicktrail.operators.staging import event_order
+from clicktrail.operators.staging import event_order, unified_client
 
 CLIENT = "unified_client"
 ATTRIBUTION_COLUMNS = (
@@ -218,6 +218,41 @@ def late_touch_days(
     return days.where("reached_purchases > 0")
 
 
+def ad_clicks(raw: DataFrame) -> DataFrame:
+    """The ad click of each (visitor, time): network, click id and time.
+
+    A click is an event whose page address, or else referrer, carries a click id.
+    Of several at one time the one with the highest event key counts.
+    """
+    pattern = f"[?&]({'|'.join(CLICK_PARAMETERS)})=([^&#]+)"
+    found = lambda url: F.when(F.regexp_extract(url, pattern, 2) != "", F.struct(F.regexp_extract(url, pattern, 1).alias("network"), F.regexp_extract(url, pattern, 2).alias("click_id")))
+    clicks = raw.select(unified_client().alias(CLIENT), "ts", "pkey", F.coalesce(found("page_url"), found("referrer")).alias("_click"))
+    clicks = clicks.where(F.col(CLIENT).isNotNull() & F.col("ts").isNotNull() & F.col("_click").isNotNull())
+    order = F.struct(F.coalesce("pkey", F.lit("")), "_click")
+    return clicks.groupBy(CLIENT, F.col("ts").alias("click_ts")).agg(F.max_by("_click", order).alias("_click")).select(CLIENT, "click_ts", "_click.*")
+
+
+def ad_click_conversions(
+    purchases: DataFrame, clicks: DataFrame, lookback: timedelta = ATTRIBUTION_LOOKBACK, slicer: TimeSlicer = DEFAULT_SLICER
+) -> DataFrame:
+    """Purchases with the visitor's latest ad click in the lookback; others are left out.
+
+    The latest click is the first one after the purchase on mirrored times, so
+    purchases are not paired with clicks.
+    """
+    mirrored = lambda name: F.timestamp_micros(-F.unix_micros(name))
+    times = clicks.select(CLIENT, mirrored("click_ts").alias("ts"))
+    marks = purchases.select("transaction_id", CLIENT, mirrored("purchase_ts").alias("purchase_ts"))
+    found = _first_touch(times, marks, timedelta(0), slicer, times.withColumn("_ch", F.unix_micros("ts").cast("string")))
+    latest = found.where("first_click_channel is not null").select(
+        F.col("transaction_id").alias("_id"), CLIENT, mirrored("purchase_ts").alias("purchase_ts"),
+        F.timestamp_micros(-F.col("first_click_channel").cast("long")).alias("click_ts"),
+    )
+    latest = latest.where(F.col("click_ts") >= F.col("purchase_ts") - F.lit(lookback)).join(clicks, [CLIENT, "click_ts"])
+    led = purchases.join(latest, [CLIENT, "purchase_ts"]).where(F.col("transaction_id").eqNullSafe(F.col("_id")))
+    return led.select("transaction_id", CLIENT, "purchase_ts", "revenue", "network", "click_id", "click_ts")
+
+
 def _touch_days(purchases: DataFrame, lookback: timedelta) -> DataFrame:
     start = F.col("purchase_ts") - F.lit(lookback)
     return purchases.withColumn("_day", F.explode(F.sequence(utc_date(start), utc_date("purchase_ts"))))

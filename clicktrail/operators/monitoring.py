@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import PURCHASE, UTC
@@ -74,7 +74,7 @@ def attributed_day_figures(attribution: DataFrame) -> DataFrame:
     )
 
 
-def health_rows(days: DataFrame, raw_figures: DataFrame, attr_figures: DataFrame, as_of: datetime) -> DataFrame:
+def health_rows(days: DataFrame, raw_figures: DataFrame, attr_figures: DataFrame, as_of: datetime | Column) -> DataFrame:
     out = days.join(attr_figures, "day", "left").join(raw_figures, "day", "left")
     daily_revenue = F.coalesce(F.col("_attr_rev"), F.lit(0)).cast("decimal(28,4)")
     raw_revenue = F.coalesce(F.col("_raw_rev"), F.lit(0)).cast("decimal(28,4)")

@@ -4,10 +4,10 @@ skewed groups are combined map-side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.config import ADD_TO_CART, CHECKOUT_STARTED, EMAIL_LEFT, PURCHASE, SESSION_GAP
+from clicktrail.config import ADD_TO_CART, CHECKOUT_STARTED, EMAIL_LEFT, PAGE_VIEW, PURCHASE, SESSION_GAP
 from clicktrail.functions.bots import is_crawler
 from clicktrail.functions.text import url_path
 from clicktrail.functions.time import seconds_between, utc_date, utc_hour
@@ -332,3 +332,60 @@ def unattributed_purchases(purchases: DataFrame, attribution: DataFrame) -> Data
     return flagged.where(~F.coalesce(F.col("_winner"), F.lit(False))).select(
         "pkey", "unified_client", "ts", "transaction_id", "revenue", reason.alias("reason")
     )
+
+
+def revenue_gap_orders(purchases: DataFrame, store: DataFrame, start, end) -> DataFrame:
+    """Orders whose raw and stored revenue disagree on a day, with the cause.
+
+    Both sides are summed by (day, order) first, so that repeats are combined
+    before the shuffle and an order has at most one row for each day.  Purchases
+    without an order id count as one order a day.
+    """
+    raw = purchases.select(F.col("event_date").alias("day"), "transaction_id", F.lit(1).alias("_raw"), F.col("revenue").alias("_raw_revenue"))
+    stored = store.select(F.col("purchase_date").alias("day"), "transaction_id", F.lit(1).alias("_stored"), F.col("revenue").alias("_stored_revenue"))
+    both = raw.unionByName(stored, allowMissingColumns=True).groupBy("day", "transaction_id").agg(
+        F.count("_raw").alias("raw_events"),
+        F.count("_stored").alias("stored_rows"),
+        _money_sum("_raw_revenue").alias("raw_revenue"),
+        _money_sum("_stored_revenue").alias("stored_revenue"),
+    )
+    order = Window.partitionBy("transaction_id")
+    known = F.col("transaction_id").isNotNull()
+    # A side without a row here has its rows, if any, on other days.
+    elsewhere = lambda side: known & (F.col(side) == 0) & (F.sum(side).over(order) > 0)
+    both = both.withColumn("_elsewhere", elsewhere("raw_events") | elsewhere("stored_rows"))
+    cause = (
+        F.when(F.col("_elsewhere"), "other_day")
+        .when(F.col("stored_rows") == 0, "not_stored")
+        .when(F.col("raw_events") == 0, "not_in_raw")
+        .when((F.col("raw_events") > 1) | (F.col("stored_rows") > 1), "repeated")
+        .otherwise("revenue")
+    )
+    gaps = both.where(F.col("day").between(F.lit(start), F.lit(end)) & (F.col("raw_revenue") != F.col("stored_revenue")))
+    difference = (F.col("raw_revenue") - F.col("stored_revenue")).cast(MONEY_SUM)
+    return gaps.select(
+        "day", "transaction_id", cause.alias("cause"), "raw_events", "stored_rows", "raw_revenue", "stored_revenue", difference.alias("difference")
+    )
+
+
+def related_products(raw: DataFrame, top: int = 10) -> DataFrame:
+    """For each product, the ``top`` others that most of its visitors also viewed.
+
+    Crawlers are left out.  A visitor counts once for each product, so its share of
+    the pairs is bounded by the catalogue, however many events it has.  Visitors
+    who viewed the same products are counted first and paired once.
+    """
+    product = F.regexp_extract("page_url", "^[^?#]*?/products/([^/?#]*)", 1)
+    views = raw.where((F.col("event_name") == PAGE_VIEW) & ~is_crawler("user_agent"))
+    views = views.select(unified_client().alias("visitor"), product.alias("product")).where("visitor is not null and product != ''").distinct()
+    # A set holds at most the whole catalogue.
+    tastes = views.groupBy("visitor").agg(F.array_sort(F.collect_set("product")).alias("products")).groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    one = tastes.select("products", "n", F.posexplode("products").alias("_at", "product"))
+    totals = one.groupBy("product").agg(F.sum("n").alias("visitors"))
+    later = F.expr("slice(products, _at + 2, size(products))")
+    pairs = one.select("product", "n", F.explode(later).alias("related_product"))
+    pairs = pairs.groupBy("product", "related_product").agg(F.sum("n").alias("common_visitors"))
+    pairs = pairs.select("common_visitors", F.explode(F.array(F.struct("product", "related_product"), F.struct(F.col("related_product").alias("product"), F.col("product").alias("related_product")))).alias("p"))
+    best = Window.partitionBy("product").orderBy(F.desc("common_visitors"), "related_product")
+    ranked = pairs.select("p.*", "common_visitors").withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
+    return ranked.join(totals, "product").select("product", F.col("position").cast("long").alias("position"), "related_product", "common_visitors", "visitors")

@@ -12,6 +12,8 @@ from clicktrail.functions.channel import channel_name
 from clicktrail.operators import approx, attribution, channel_value, keys, propensity, reports, sessions, staging
 from clicktrail.operators.monitoring import calendar
 from clicktrail.plans.common import materialize, raw_events, staged
+from clicktrail.sources.csv_io import write_csv
+from clicktrail.sources.tables import ATTRIBUTION_STORE, new_output_dir, read_table
 
 
 # ------------------------------------------------------------------ staging
@@ -220,6 +222,28 @@ def open_carts(spark: SparkSession, root: str, as_of=config.AS_OF) -> DataFrame:
     return reports.open_carts(staged(spark, root), as_of)
 
 
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten others that most of its visitors also viewed."""
+    return reports.related_products(raw_events(spark, root))
+
+
+def revenue_gap_orders(spark: SparkSession, root: str, start=config.PERIOD_START, end=config.PERIOD_END) -> DataFrame:
+    """Orders behind the revenue difference of the health log, with the cause."""
+    return reports.revenue_gap_orders(purchase_events(spark, root), read_table(spark, root, ATTRIBUTION_STORE), start, end)
+
+
+def ad_click_conversions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The ad click that led to each order.
+
+    Also written as CSV files with a header to ``out/upload``, in a folder for each network.
+    """
+    raw, base = raw_events(spark, root), out or new_output_dir(spark, "ad_click_conversions")
+    found = attribution.ad_click_conversions(attribution.attribute_purchases(staged(spark, root)), attribution.ad_clicks(raw))
+    conversions = materialize(spark, found, "conversions", f"{base}/conversions")
+    write_csv(conversions, f"{base}/upload", partition_by=["network"])
+    return conversions
+
+
 def orphan_checkout_clients(spark: SparkSession, root: str) -> DataFrame:
     """Buyers who never added a product to the cart."""
     return reports.orphan_checkout_clients(raw_events(spark, root))

@@ -588,6 +588,61 @@ DQ_SESSION_CHECKS = _rules(
     VALIDATE_EVENTS, ["dq_out_of_order", "dq_large_gaps", "dq_inconsistent_agents", "dq_orphan_checkouts"]
 )
 
+
+# Orders whose raw and stored revenue disagree on a day, with the cause.
+REVENUE_GAP_ORDERS = f"""WITH {STAGED},
+r AS (SELECT event_date AS day, transaction_id AS id, count(*) AS n, sum(revenue) AS rev
+      FROM staged WHERE event_name = 'checkout_completed' GROUP BY ALL),
+s AS (SELECT purchase_date AS day, transaction_id AS id, count(*) AS n, sum(revenue) AS rev FROM attribution_store GROUP BY ALL),
+days AS (SELECT day, id FROM r UNION SELECT day, id FROM s),
+both_sides AS (
+  SELECT d.day, d.id, coalesce(r.n, 0) AS raw_events, coalesce(s.n, 0) AS stored_rows,
+         CAST(coalesce(r.rev, 0) AS DECIMAL(28,4)) AS raw_revenue, CAST(coalesce(s.rev, 0) AS DECIMAL(28,4)) AS stored_revenue
+  FROM days d
+  LEFT JOIN r ON r.day = d.day AND r.id IS NOT DISTINCT FROM d.id
+  LEFT JOIN s ON s.day = d.day AND s.id IS NOT DISTINCT FROM d.id
+  WHERE d.day BETWEEN DATE '2025-02-23' AND DATE '2025-03-08')
+SELECT day, id AS transaction_id,
+       CASE WHEN raw_events = 0 AND id IN (SELECT id FROM r WHERE id IS NOT NULL) THEN 'other_day'
+            WHEN stored_rows = 0 AND id IN (SELECT id FROM s WHERE id IS NOT NULL) THEN 'other_day'
+            WHEN stored_rows = 0 THEN 'not_stored' WHEN raw_events = 0 THEN 'not_in_raw'
+            WHEN raw_events > 1 OR stored_rows > 1 THEN 'repeated' ELSE 'revenue' END AS cause,
+       raw_events, stored_rows, raw_revenue, stored_revenue, CAST(raw_revenue - stored_revenue AS DECIMAL(28,4)) AS difference
+FROM both_sides WHERE raw_revenue <> stored_revenue"""
+
+# For each product, the ten others that most of its visitors also viewed.
+RELATED_PRODUCTS = """WITH paths AS (
+  SELECT coalesce(client_id, clientId) AS visitor, regexp_extract(page_url, '^[^?#]*') AS path
+  FROM web_events
+  WHERE event_name = 'page_viewed' AND NOT coalesce(regexp_matches(lower(user_agent), 'bot|crawler|spider|googlebot|ahrefs'), false)),
+views AS (
+  SELECT DISTINCT visitor, split_part(substr(path, strpos(path, '/products/') + 10), '/', 1) AS product
+  FROM paths WHERE visitor IS NOT NULL AND contains(path, '/products/')),
+v AS (SELECT * FROM views WHERE product <> ''),
+pairs AS (
+  SELECT a.product, b.product AS related_product, count(*) AS common_visitors
+  FROM v a JOIN v b ON a.visitor = b.visitor AND a.product <> b.product GROUP BY ALL)
+SELECT product, row_number() OVER (PARTITION BY product ORDER BY common_visitors DESC, related_product) AS position,
+       related_product, common_visitors, (SELECT count(*) FROM v WHERE v.product = pairs.product) AS visitors
+FROM pairs QUALIFY position <= 10"""
+
+# The latest ad click in the seven days before each purchase.
+AD_CLICK_CONVERSIONS = f"""WITH {STAGED},{KEPT},
+urls AS (
+  SELECT coalesce(client_id, clientId) AS unified_client, ts, coalesce(pkey, '') AS pk,
+         CASE WHEN regexp_matches(page_url, '[?&](gclid|irclickid|sfdr_ptcid)=[^&#]') THEN page_url ELSE referrer END AS url
+  FROM web_events),
+clicks AS (
+  SELECT unified_client, ts, pk, regexp_extract(url, '[?&](gclid|irclickid|sfdr_ptcid)=([^&#]+)', 1) AS network,
+         regexp_extract(url, '[?&](gclid|irclickid|sfdr_ptcid)=([^&#]+)', 2) AS click_id
+  FROM urls)
+SELECT p.transaction_id, p.unified_client, p.purchase_ts, p.revenue, c.network, c.click_id, c.ts AS click_ts
+FROM attribution p JOIN clicks c
+  ON c.unified_client = p.unified_client AND c.ts BETWEEN p.purchase_ts - INTERVAL '7 days' AND p.purchase_ts
+WHERE c.click_id <> ''
+QUALIFY row_number() OVER (PARTITION BY p.transaction_id, p.unified_client, p.purchase_ts ORDER BY c.ts DESC, pk DESC, network DESC, click_id DESC) = 1"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -608,6 +663,9 @@ def reference_queries() -> dict[str, str]:
         "channel_revenue": CHANNEL_REVENUE,
         "attribution_channel_matrix": ATTRIBUTION_CHANNEL_MATRIX,
         "time_to_purchase": TIME_TO_PURCHASE,
+        "revenue_gap_orders": REVENUE_GAP_ORDERS,
+        "related_products": RELATED_PRODUCTS,
+        "ad_click_conversions": AD_CLICK_CONVERSIONS,
         "daily_kpis": DAILY_KPIS,
         "client_summary": CLIENT_SUMMARY,
         "channel_mix_daily": CHANNEL_MIX_DAILY,

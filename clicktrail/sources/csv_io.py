@@ -32,9 +32,9 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=()) -> None:
     """Write ``df`` as a folder of CSV part files, each with a header line."""
-    df.write.mode(mode).options(**_COMMON, quoteAll="false", lineSep="\n").csv(path)
+    df.write.mode(mode).partitionBy(*partition_by).options(**_COMMON, quoteAll="false", lineSep="\n").csv(path)
 
 
 # Marker the reader returns for a quoted empty field, so that it can be told

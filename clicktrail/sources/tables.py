@@ -73,6 +73,23 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a table is there; return the table.
+
+    The rows are written beside ``path`` and moved there when complete, so a job
+    that was stopped can run again: what stands at ``path`` is always whole.
+    """
+    spark = df.sparkSession
+    if not folder_exists(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        attempt = f"{parent}/_attempt-{uuid.uuid4().hex[:12]}-{name}"
+        df.write.parquet(attempt)
+        source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+        if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+            raise OSError(f"could not move {attempt} to {path}")
+    return spark.read.parquet(path)
+
+
 def append_missing(df: DataFrame, path: str, keys: list[str], partition_by=None) -> DataFrame:
     """Append the rows of ``df`` whose keys the table at ``path`` lacks; return the table.
 
