@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.store import in_slices, saved, with_rows
+from clicktrail.llm.store import in_slices, saved, with_row_ids, with_rows
 
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
@@ -121,14 +121,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the first.  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next``: the likeness to the edited
     text's and to the next document's fingerprint.  NULL counts as empty text.
-    doc_id must not repeat.
+    Rows with the same doc_id follow each other in any order.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = with_row_ids(docs).select(F.col("doc_id").alias("_id"), F.col("_row").alias("doc_id"), "text")
+    texts = docs.select("_id", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     after = with_rows(texts, next_documents(docs), "doc_id").select(F.col("for_doc").alias("doc_id"), F.left("text", "wanted").alias("head"), tree(F.col("text")).alias("next"))
     after = after.select("doc_id", "head", fingerprint(F.col("next")).alias("next_print"))
     edited = texts.join(after, "doc_id").withColumn("n_chars", F.char_length("text"))
     edited = edited.withColumn("edited", F.concat(F.expr("left(text, n_chars - cast(floor(n_chars / 4) as int))"), "head"))
-    edited = edited.select("doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"), tree(F.col("text")).alias("own"), tree(F.col("edited")).alias("other"), "next_print")
+    edited = edited.select(F.col("_id").alias("doc_id"), F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"), tree(F.col("text")).alias("own"), tree(F.col("edited")).alias("other"), "next_print")
     prints = edited.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("other")).alias("edited_fingerprint"), "next_print")
     listed = prints.select("*", *[leaves(F.col(c)).alias(f"_{c}") for c in ("fingerprint", "edited_fingerprint", "next_print")])
     return listed.select(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.spans import chunks, ranges, running_hash, span_hash, symbols_of, word_hashes, word_spans
-from clicktrail.llm.store import saved, schema_with, with_rows
+from clicktrail.llm.store import saved, schema_with, with_row_ids, with_rows
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 20
@@ -67,6 +67,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     Covers every run of ``window`` consecutive words that also starts in a
     document with a smaller doc_id.  ``spans`` lists word positions ``from`` and
     ``to`` (exclusive), which may overlap.  Documents without any are left out.
+    doc_id must not repeat.
     """
     docs = docs.select("doc_id", "text")
     pieces = saved(
@@ -100,14 +101,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, one_space: bool
     The first document of a passage, by doc_id, keeps it.  What is left of a
     text keeps its own white space, or one space between words if ``one_space``.
     A NULL text stays NULL and has no words.  A text shorter than ``window`` words is
-    never cut.  Rows with the same doc_id count as one document's parts: they do
-    not repeat each other.
+    never cut.  Rows with the same doc_id are documents of their own, in any order.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    docs = docs.select(*columns)
-    spans = saved(repeated_spans(docs, window), "repeated-spans").withColumnRenamed("spans", "_spans")
-    schema = schema_with(docs, "n_words long, n_removed long")
-    return docs.join(spans, "doc_id", "left").select(*columns, "_spans").mapInArrow(lambda batches: _cut(batches, one_space), schema)
+    schema = schema_with(docs.select(*columns), "n_words long, n_removed long")
+    docs = with_row_ids(docs.select(*columns))
+    spans = saved(repeated_spans(docs.select(F.col("_row").alias("doc_id"), "text"), window), "repeated-spans")
+    spans = spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+    return docs.join(spans, "_row", "left").select(*columns, "_spans").mapInArrow(lambda batches: _cut(batches, one_space), schema)
 
 
 def _pieces(batches, window, anchor):
@@ -128,13 +129,11 @@ def _edges(batches, window):
         rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
         mark, word, edges = (lists.flatten().field(i).to_numpy() for i in range(3))
         word, owner = ranges(word.astype(np.int64), edges), np.repeat(rows, edges)
-        # A repeated doc_id brings other texts with it: leave what they do not have.
-        fits = word + window <= np.diff(first)[owner]
-        begin = (first[owner] + word)[fits]
+        begin = first[owner] + word
         edge = span_hash(running, begin, begin + window).view(np.int64)
-        ids = batch.column("doc_id").take(pa.array(owner[fits]))
+        ids = batch.column("doc_id").take(pa.array(owner))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(mark, edges)[fits]), pa.array(edge), ids, pa.array(word[fits], pa.int32())], ["anchor", "edge", "doc_id", "word"]
+            [pa.array(np.repeat(mark, edges)), pa.array(edge), ids, pa.array(word, pa.int32())], ["anchor", "edge", "doc_id", "word"]
         )
 
 

@@ -31,11 +31,15 @@ def with_rows(df: DataFrame, narrow: DataFrame, on: str | list[str], how: str =
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """Add ``_row``, which no two rows share: doc_id or, where that repeats, a number.
 
-    Numbers are kept in a saved copy, so a task that runs again finds the same ones.
+    Numbers ascend with doc_id, NULL first.  They are kept in a saved copy, so a task
+    that runs again finds the same ones.
     """
     if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").isEmpty():
         return docs.withColumn("_row", F.col("doc_id"))
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    # The place in the input spreads an id that many rows share.
+    order = ["doc_id", "_row"]
+    placed = docs.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(placed.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def in_slices(rows: DataFrame, *order: str) -> DataFrame:

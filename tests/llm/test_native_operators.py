@@ -45,6 +45,13 @@ def test_edited_texts(spark):
     assert all(len(t) == 1 for t in prints.values()) and len(prints) == len(set(texts))
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    made = [(1, "one. two. "), (1, "three. four. "), (2, "five. six. "), (None, "seven. "), (2, "five. six. ")]
+    rows = merkle.compare_with_edits(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == sorted((i or 0, len(t)) for i, t in made)
+    assert len({r.fingerprint for r in rows}) == 4
+
+
 def test_edits_of_texts_without_clauses_are_located(spark):
     words = " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[i * i % 26]}{i * 7919 % 1000}" for i in range(400))
     texts = [words, "same words again " * 100, "x" * 900, "字" * 900, "One. " * 300, "Z\n" * 500]

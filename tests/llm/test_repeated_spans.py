@@ -57,3 +57,13 @@ def test_original_white_space_stays(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_rows_that_share_an_id_lose_only_what_repeats(spark):
+    """Made-up rows: a document loaded twice, another text under its id, and one without an id."""
+    passage = lambda letter: " ".join(f"{letter}{i}" for i in range(60))
+    rows = [(1, passage("a")), (2, passage("b")), (2, passage("a") + " x"), (2, passage("b")), (None, passage("c")), (3, passage("c") + " y")]
+    cut = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), one_space=True)
+    assert cut.columns == ["doc_id", "text", "n_words", "n_removed"]
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed, r.text) for r in cut.collect())
+    assert got == [(0, 60, 0, passage("c")), (1, 60, 0, passage("a")), (2, 60, 0, passage("b")), (2, 60, 60, ""), (2, 61, 60, "x"), (3, 61, 60, "y")]
