@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import config
 from clicktrail.functions.channel import channel_name
-from clicktrail.operators import approx, attribution, channel_value, keys, propensity, reports, sessions, staging
+from clicktrail.operators import approx, attribution, channel_value, crawlers, keys, propensity, reports, sessions, staging
 from clicktrail.operators.monitoring import calendar
 from clicktrail.plans.common import materialize, raw_events, staged
 from clicktrail.sources.csv_io import write_csv
@@ -197,6 +197,11 @@ def bot_traffic_by_agent(spark: SparkSession, root: str) -> DataFrame:
     return reports.bot_traffic_by_agent(raw_events(spark, root))
 
 
+def hidden_crawlers(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors who browse like crawlers but do not say so in their agent text."""
+    return crawlers.hidden_crawlers(raw_events(spark, root))
+
+
 def hourly_event_volume(spark: SparkSession, root: str) -> DataFrame:
     """Events per UTC hour and event name."""
     return reports.hourly_event_volume(raw_events(spark, root))
