@@ -125,10 +125,10 @@ def forward_backward(scores: np.ndarray, length: np.ndarray, steps: np.ndarray)
         back[t] = np.where((t + 1 < length)[:, None], value, 1.0)
     both = ahead * back
     both /= both.sum(2, keepdims=True)
-    pairs = ahead[:-1, :, :, None] * go * (back[1:] * local.transpose(1, 0, 2)[1:])[:, :, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    pairs *= (np.arange(1, size)[:, None] < length)[:, :, None, None]
-    return both.transpose(1, 0, 2), pairs.sum((0, 1))
+    # Summed over all positions at once, without a table of language pairs for each.
+    here, after = ahead[:-1], back[1:] * local.transpose(1, 0, 2)[1:]
+    weight = (np.arange(1, size)[:, None] < length) / ((here @ go) * after).sum(2)
+    return both.transpose(1, 0, 2), go * np.tensordot(here * weight[:, :, None], after, ((0, 1), (0, 1)))
 
 
 def train(texts: list[str], languages: list[str], rounds: int = 6, rate: float = 0.5, seed: int = 3) -> Model:

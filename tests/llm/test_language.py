@@ -19,12 +19,15 @@ def test_marginals_equal_the_sum_over_all_paths():
     rng = np.random.default_rng(1)
     scores, steps = rng.normal(size=(1, 4, 3)), rng.normal(size=(3, 3))
     for length in (1, 3, 4):
-        want = np.zeros((length, 3))
+        want, moves = np.zeros((length, 3)), np.zeros((3, 3))
         for path in itertools.product(range(3), repeat=length):
             value = np.exp(sum(scores[0, t, k] for t, k in enumerate(path)) + sum(steps[a, b] for a, b in itertools.pairwise(path)))
             want[np.arange(length), path] += value
-        got = language.forward_backward(scores, np.array([length]), steps)[0][0, :length]
-        assert np.allclose(got, want / want.sum(1, keepdims=True))
+            for step in itertools.pairwise(path):
+                moves[step] += value
+        got, expected = language.forward_backward(scores, np.array([length]), steps)
+        assert np.allclose(got[0, :length], want / want.sum(1, keepdims=True))
+        assert np.allclose(expected, moves / want[0].sum())
 
 
 def test_held_out_texts_and_switches(spark):
