@@ -38,6 +38,9 @@ CROWD = 10
 BAND_GROWTH = 1.35
 # Partitions of the domain to try for a set with too many empty parts.
 PARTITIONS = 6
+# Counters that tell rare features from common ones, and features ranked at a time.
+COUNTERS = 1 << 20
+RANKED = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +185,9 @@ def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
 
     # First compare each member with the centre of its mark: the one that shares
     # most marks, as the original of many edited copies does.  What that has
-    # joined needs no more comparison; the rest is compared by its differences
-    # from the centre, or pair by pair where few documents share the mark.
+    # joined needs no more comparison.  Where few documents share the mark, the rest
+    # is compared pair by pair.  In a crowd, those near the centre are compared by
+    # their differences from it, and those far from it by their rarest features.
     # Crowded marks whose centres share marks with a better one take that instead,
     # so that a document has few centres to differ from.
     popular = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
@@ -193,13 +197,16 @@ def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     crowds = _around_few(near.where(F.col("n") > CROWD))
     stars = near.select("doc_id", "center").unionByName(crowds.select("doc_id", "center")).where("doc_id <> center")
     stars = saved(stars.select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct(), "star-pairs")
-    links = saved(_similar(stars, features, threshold), "star-links")
+    starred = saved(_in_quarters(stars, features), "star-quarters")
+    links = saved(_similar(starred, features, threshold), "star-links")
     groups = saved(connected_components(links), "star-components").withColumnRenamed("id", "doc_id")
     apart = saved(_apart(members.where("n > 2"), groups), "open-marks")
-    crowded = apart.where(F.col("n") > CROWD).join(crowds, ["mark", "doc_id"]).select("center", "doc_id", "component").distinct()
-    rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(_pairs_around_centers(crowded, groups, features, threshold)).distinct()
+    crowded = apart.where(F.col("n") > CROWD).join(crowds, ["mark", "doc_id"]).where("doc_id <> center").select("center", "doc_id", "component").distinct()
+    crowded = saved(_with_distance(crowded, starred, threshold), "crowded-documents")
+    near, far = _pairs_around_centers(crowded.where("not far"), groups, features, threshold), _pairs_by_rare_features(crowded, features, threshold)
+    rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(near).unionByName(far).distinct()
     rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "other-pairs")
-    links = saved(links.unionByName(_similar(rest, features, threshold)), "links")
+    links = saved(links.unionByName(_similar(_in_quarters(rest, features), features, threshold)), "links")
 
     found = connected_components(links).withColumnRenamed("id", "first_id")
     return sets.join(found, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
@@ -237,6 +244,44 @@ def _pairs(apart: DataFrame) -> DataFrame:
     return one.join(two, "mark").where("a < b and component_a <> component_b").select("a", "b")
 
 
+def _with_distance(crowd: DataFrame, starred: DataFrame, threshold: float) -> DataFrame:
+    """``crowd`` with ``far``: whether a document seems more than twice as far from its centre as links reach.
+
+    The distance is estimated from a quarter of the features.  It only decides how
+    a document is compared, so an error costs time and no link.
+    """
+    ratio = Fraction(str(threshold))
+    up, down = ratio.numerator, ratio.denominator
+    far = starred.where(4 * (F.col("found") - 2 * F.col("shared")) * up > F.col("total") * (down - up)).select("a", "b", F.lit(True).alias("far"))
+    placed = crowd.withColumns({"a": F.least("doc_id", "center"), "b": F.greatest("doc_id", "center")}).join(far, ["a", "b"], "left")
+    return placed.select("center", "doc_id", "component", F.coalesce("far", F.lit(False)).alias("far"))
+
+
+def _pairs_by_rare_features(crowd: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different components around one centre, at least one of them far from it, that can be similar.
+
+    A set can lack ``(1 - threshold)`` of its features in a similar one.  Of one
+    more than these, taken in an order that holds for all sets, both have at least
+    one in common.  The order begins with the rarest features, which few share.
+    """
+    crowd = crowd.join(crowd.where("far").select("center").distinct(), "center", "left_semi")
+    sets = with_rows(features, saved(crowd.select("doc_id").distinct(), "crowded-ids"), "doc_id", "left_semi")
+    counted = sets.mapInArrow(_feature_counts, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    shared, ratio = features.sparkSession.sparkContext.broadcast(counts), Fraction(str(threshold))
+    rarest = sets.mapInArrow(lambda batches: _rarest(batches, shared.value, ratio), "doc_id long, size int, feature long")
+
+    # As with marks, most of these belong to one component alone and are not written.
+    around = Window.partitionBy("center", "feature")
+    rows = crowd.join(rarest, "doc_id").withColumns({"low": F.min("component").over(around), "high": F.max("component").over(around), "sought": F.max("far").over(around)})
+    rows = saved(rows.where("low < high and sought").drop("low", "high", "sought"), "rare-features")
+    one, two = (rows.select("center", "feature", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "component", "size", "far"))) for end in "ab")
+    fits = F.least("size_a", "size_b") * F.lit(ratio.denominator) >= F.greatest("size_a", "size_b") * F.lit(ratio.numerator)
+    met = one.where("far_a").join(two, ["center", "feature"]).where((F.col("component_a") != F.col("component_b")) & fits)
+    return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def _pairs_around_centers(crowd: DataFrame, groups: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different components around one centre that can be similar.
 
@@ -255,10 +300,11 @@ def _pairs_around_centers(crowd: DataFrame, groups: DataFrame, features: DataFra
     """
     ratio = Fraction(str(threshold))
     c = (1 - ratio) / (1 + ratio)
-    own = features.select("doc_id", F.col("features").alias("own"))
-    middle = features.select(F.col("doc_id").alias("center"), F.col("features").alias("middle"))
+    own, middle = (with_rows(features, saved(crowd.select(F.col(c).alias("doc_id")).distinct(), "crowded-ids"), "doc_id", "left_semi") for c in ("doc_id", "center"))
+    own = own.withColumnRenamed("features", "own")
+    middle = middle.select(F.col("doc_id").alias("center"), F.col("features").alias("middle"))
     home = groups.select(F.col("doc_id").alias("center"), F.col("component").alias("home"))
-    sets = crowd.where("doc_id <> center").join(own, "doc_id").join(middle, "center").join(home, "center", "left")
+    sets = crowd.join(own, "doc_id").join(middle, "center").join(home, "center", "left")
     sets = sets.withColumn("differing", F.concat(F.array_except("own", "middle"), F.array_except("middle", "own")))
     # Gaps are whole numbers in units of 1 / c.denominator.
     sets = sets.withColumn("gap", F.size("differing") * F.lit(c.denominator) - F.size("own") * F.lit(c.numerator))
@@ -284,8 +330,13 @@ def _pairs_around_centers(crowd: DataFrame, groups: DataFrame, features: DataFra
     return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose whole feature sets are similar enough.
+def _in_quarters(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """Pairs compared on a quarter of the feature domain."""
+    return _compared(pairs, features.select("doc_id", F.size("features").alias("size"), F.filter("features", lambda x: x % 4 == 0).alias("features")))
+
+
+def _similar(quarters: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """The pairs, compared in quarters, whose whole feature sets are similar enough.
 
     Similar sets differ in few features anywhere, so also in a quarter of the
     domain.  Most pairs already differ too much there, which saves moving whole
@@ -293,8 +344,7 @@ def _similar(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFra
     """
     ratio = Fraction(str(threshold))
     up, down = ratio.numerator, ratio.denominator
-    quarter = features.select("doc_id", F.size("features").alias("size"), F.filter("features", lambda x: x % 4 == 0).alias("features"))
-    close = _compared(pairs, quarter).where((F.col("found") - 2 * F.col("shared")) * (down + up) <= F.col("total") * (down - up))
+    close = quarters.where((F.col("found") - 2 * F.col("shared")) * (down + up) <= F.col("total") * (down - up))
     close = saved(close.select("a", "b"), "close-pairs")
     whole = _compared(close, features.withColumn("size", F.size("features")))
     return whole.where(F.col("shared") * down >= (F.col("total") - F.col("shared")) * up).select("a", "b")
@@ -337,3 +387,42 @@ def _features(batches, words):
         hashes, sizes = shingle_sets(batch.column("text"), words)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(hashes.view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "features"])
+
+
+def _listed(batches):
+    """Ids, list lengths and joined values of feature lists, some lists at a time."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("features").value_lengths().to_numpy())
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + RANKED, side="right")), start + 1)
+            part = batch.slice(start, stop - start)
+            lists = part.column("features")
+            yield part.column("doc_id"), lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+            start = stop
+
+
+def _counter(features):
+    return (mix(features.view(np.uint64)) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _feature_counts(batches):
+    counts = np.zeros(COUNTERS, np.int64)
+    for _, _, features in _listed(batches):
+        np.add.at(counts, _counter(features), 1)
+    used = np.flatnonzero(counts)
+    for start in range(0, len(used), RANKED):
+        part = used[start : start + RANKED]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["counter", "n"])
+
+
+def _rarest(batches, counts, ratio):
+    """As many of each set's features, the rarest first, as a similar set can lack, and one more."""
+    for ids, sizes, features in _listed(batches):
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        features = features[np.lexsort((features, counts[_counter(features)], row))]
+        taken = sizes + (-sizes.astype(np.int64) * ratio.numerator // ratio.denominator) + 1
+        chosen = ranges(np.cumsum(sizes) - sizes, taken)
+        owner = np.repeat(np.arange(len(sizes)), taken)
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(sizes[owner], pa.int32()), pa.array(features[chosen])], ["doc_id", "size", "feature"])
