@@ -36,8 +36,9 @@ INSIDE = 24
 WIDTH = 2 * (AROUND + INSIDE)
 CODES = 128
 
-# Candidates of each class that train the network; all are scored.
-SAMPLE = 3000
+# Windows that one task learns from in a pass, and passes over all of them.
+GROUP = 20_000
+PASSES = 12
 FILTERS = 24
 SPAN = 5
 RECALL = 0.99
@@ -97,37 +98,77 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(windows), -30, 30)))
 
 
-def train(windows: np.ndarray, truth: np.ndarray, rounds: int = 12, seed: int = 5) -> Network:
-    """Fit on four fifths of the findings; calibrate and set the threshold on the rest."""
+def first_state(seed: int = 5) -> np.ndarray:
+    """Random filters to start from, and the sums of squared slopes so far, as one vector."""
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(truth))
-    learn, check = order[len(order) // 5 :], order[: len(order) // 5]
-    net = Network(rng.normal(0, 0.1, (SPAN, 2 * CODES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS))
-    squares = [np.full(net.filters.shape, 1e-6), np.full(FILTERS, 1e-6), np.full(FILTERS, 1e-6)]
-    for _ in range(rounds):
-        for start in range(0, len(learn), 64):
-            part = rng.permutation(learn)[:64] if start else learn[:64]
-            peak, at = net.read(windows[part])
-            error = truth[part] - 1 / (1 + np.exp(-np.clip(peak @ net.output + net.offset, -30, 30)))
-            back = error[:, None] * net.output * (peak > 0) / len(part)
-            slopes = [np.zeros_like(net.filters), back.sum(0), error @ peak / len(part)]
-            for k in range(SPAN):
-                np.add.at(slopes[0][k], (np.take_along_axis(windows[part], at + k, 1), np.arange(FILTERS)), back)
-            for value, slope, square in zip((net.filters, net.bias, net.output), slopes, squares):
-                square += slope**2
-                value += 0.05 * slope / np.sqrt(square)
-            net.offset += 0.05 * error.mean()
-    scores, real = net.logits(windows[check]), truth[check]
-    for _ in range(200):
-        net.slope += 0.05 * float(np.mean((real - 1 / (1 + np.exp(-np.clip(net.slope * scores, -30, 30)))) * scores))
-    chance = np.sort(net.probability(windows[check])[real == 1])
+    sizes = SPAN * 2 * CODES * FILTERS, FILTERS
+    return np.concatenate((rng.normal(0, 0.1, sizes[0]), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), [0.0], np.full(sizes[0] + 2 * FILTERS, 1e-6)))
+
+
+def _parts(state: np.ndarray) -> list[np.ndarray]:
+    """Filters, bias, output, offset and three sums of squares, as views of ``state``."""
+    size = SPAN * 2 * CODES * FILTERS
+    parts = np.split(state, np.cumsum([size, FILTERS, FILTERS, 1, size, FILTERS]))
+    return [x.reshape(SPAN, 2 * CODES, FILTERS) if len(x) == size else x for x in parts]
+
+
+def learn(state: np.ndarray, windows: np.ndarray, truth: np.ndarray, seed: int) -> np.ndarray:
+    """The state after one pass over all windows in random order."""
+    state = state.copy()
+    filters, bias, output, offset, *squares = _parts(state)
+    order = np.random.default_rng(seed).permutation(len(truth))
+    for start in range(0, len(order), 64):
+        part = order[start : start + 64]
+        peak, at = Network(filters, bias, output).read(windows[part])
+        error = truth[part] - 1 / (1 + np.exp(-np.clip(peak @ output + offset, -30, 30)))
+        back = error[:, None] * output * (peak > 0) / len(part)
+        slopes = [np.zeros_like(filters), back.sum(0), error @ peak / len(part)]
+        for k in range(SPAN):
+            np.add.at(slopes[0][k], (np.take_along_axis(windows[part], at + k, 1), np.arange(FILTERS)), back)
+        for value, slope, square in zip((filters, bias, output), slopes, squares):
+            square += slope**2
+            value += 0.05 * slope / np.sqrt(square)
+        offset += 0.05 * error.mean()
+    return state
+
+
+def network_of(state: np.ndarray) -> Network:
+    filters, bias, output, offset, *_ = _parts(state)
+    return Network(filters, bias, output, float(offset[0]))
+
+
+def calibrate(net: Network, scores: np.ndarray, real: np.ndarray, counts: np.ndarray) -> Network:
+    """Set slope and threshold by windows the network has not learned from, ``counts`` of each score."""
+    if len(scores):
+        for _ in range(200):
+            wrong = real - 1 / (1 + np.exp(-np.clip(net.slope * scores, -30, 30)))
+            net.slope += 0.05 * float(np.average(wrong * scores, weights=counts))
+    chance, counts = (1 / (1 + np.exp(-np.clip(net.slope * scores, -30, 30))))[real == 1], counts[real == 1]
     if len(chance):
-        net.threshold = max(0.5, float(chance[int((1 - RECALL) * len(chance))]))
+        order = np.argsort(chance)
+        missed = np.searchsorted(np.cumsum(counts[order]), int((1 - RECALL) * counts.sum()), side="right")
+        net.threshold = max(0.5, float(chance[order][missed]))
     return net
 
 
+def train(windows: np.ndarray, truth: np.ndarray, seed: int = 5) -> Network:
+    """Fit on four fifths of the windows; calibrate and set the threshold on the rest."""
+    order = np.random.default_rng(seed).permutation(len(truth))
+    known, check = order[len(order) // 5 :], order[: len(order) // 5]
+    state = first_state(seed)
+    for turn in range(PASSES):
+        state = learn(state, windows[known], truth[known], turn)
+    net = network_of(state)
+    return calibrate(net, net.logits(windows[check]), truth[check], np.ones(len(check)))
+
+
 def fit(docs: DataFrame) -> Network | None:
-    """Train on a sample of at most ``SAMPLE`` findings and as many other candidates."""
+    """Train on all different findings and other candidates of ``docs``.
+
+    In each pass, every group of about ``GROUP`` windows goes on from the mean of
+    what the groups learned in the pass before.  A fifth of the windows is kept
+    apart to calibrate the network and set its threshold.
+    """
 
     def collect(frames):
         for frame in frames:
@@ -139,11 +180,40 @@ def fit(docs: DataFrame) -> Network | None:
                     rows += [(0, window(text, a, b)) for a, b in candidates(text, base)]
             yield pd.DataFrame(rows, columns=["found", "codes"])
 
-    seen = saved(docs.select("text").mapInPandas(collect, "found int, codes binary"), "secret-candidates")
-    sample = [r for k in (0, 1) for r in seen.where(F.col("found") == k).orderBy(F.xxhash64("codes"), "codes").limit(SAMPLE).collect()]
-    if len({r.found for r in sample}) < 2:
+    draw = F.pmod(F.xxhash64("codes"), F.lit(5 * 1_000_003))
+    seen = saved(docs.select("text").mapInPandas(collect, "found int, codes binary").distinct().withColumn("draw", draw), "secret-candidates")
+    known, held = seen.where("draw % 5 > 0"), seen.where("draw % 5 = 0")
+    sizes = [r.n for r in known.groupBy("found").agg(F.count(F.lit(1)).alias("n")).collect()]
+    if len(sizes) < 2:
         return None
-    return train(np.array([list(r.codes) for r in sample], np.uint8), np.array([r.found for r in sample], float))
+    known = known.withColumn("part", F.floor(F.col("draw") / 5) % (-(-sum(sizes) // GROUP)))
+    state, context = first_state(), docs.sparkSession.sparkContext
+    for turn in range(PASSES):
+        shared = context.broadcast(state)
+
+        def one_pass(frame):
+            frame = frame.sort_values(["codes", "found"])
+            values = learn(shared.value, _windows(frame.codes), frame.found.to_numpy(float), turn)
+            return pd.DataFrame({"place": np.arange(len(values)), "value": values})
+
+        means = known.groupBy("part").applyInPandas(one_pass, "place int, value double").groupBy("place").agg(F.avg("value").alias("value")).toArrow()
+        state = np.empty_like(state)
+        # Sums in another order end in other digits.
+        state[means.column("place").to_numpy()] = np.round(means.column("value").to_numpy(), 12)
+    net = network_of(state)
+    trained = context.broadcast(net)
+
+    def score(frames):
+        for frame in frames:
+            yield pd.DataFrame({"found": frame.found, "score": np.floor(trained.value.logits(_windows(frame.codes)) * 100).astype(int)})
+
+    # Hundredths of a score, so there are few different ones.
+    scores = held.mapInPandas(score, "found int, score int").groupBy("found", "score").agg(F.count(F.lit(1)).alias("n")).orderBy("found", "score").toPandas()
+    return calibrate(net, scores.score.to_numpy(float) / 100, scores.found.to_numpy(float), scores.n.to_numpy(float))
+
+
+def _windows(codes: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(codes), np.uint8).reshape(-1, WIDTH)
 
 
 def find_secrets(docs: DataFrame, network: Network | None) -> DataFrame:

@@ -62,6 +62,25 @@ def test_network_tells_unseen_findings_apart():
     assert said[truth[held] == 1].mean() >= 0.95 and said[truth[held] == 0].mean() <= 0.05
 
 
+def test_every_candidate_is_learned_from(spark, monkeypatch):
+    """All windows reach a pass or the calibration, in however many groups."""
+    monkeypatch.setattr(secrets, "GROUP", 2000)
+    rng = random.Random(11)
+    made = [f"key = {made_up(rng, 32)} then" for _ in range(3500)] + [f"write to mail{i}.example.com/page-{i} then" for i in range(3500)]
+    seen, learned = spark.sparkContext.accumulator(0), secrets.learn
+
+    def counted(state, windows, truth, seed):
+        seen.add(len(truth))
+        return learned(state, windows[:64], truth[:64], seed)
+
+    monkeypatch.setattr(secrets, "learn", counted)
+    monkeypatch.setattr(secrets, "PASSES", 1)
+    held, calibrated = [], secrets.calibrate
+    monkeypatch.setattr(secrets, "calibrate", lambda net, scores, real, counts: held.append(counts.sum()) or calibrated(net, scores, real, counts))
+    secrets.fit(spark.createDataFrame([(t,) for t in made], "text string"))
+    assert seen.value + held[0] == 7000
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.fit(empty) is None
