@@ -32,9 +32,13 @@ _COMMON = {
 }
 
 
+# A field can hold line ends, so one task reads a whole file.
+FILE_ROWS = 250_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=()) -> None:
-    """Write ``df`` as a folder of CSV part files, each with a header line."""
-    df.write.mode(mode).partitionBy(*partition_by).options(**_COMMON, quoteAll="false", lineSep="\n").csv(path)
+    """Write ``df`` as a folder of CSV part files of at most ``FILE_ROWS`` rows, each with a header line."""
+    df.write.mode(mode).option("maxRecordsPerFile", FILE_ROWS).partitionBy(*partition_by).options(**_COMMON, quoteAll="false", lineSep="\n").csv(path)
 
 
 # Marker the reader returns for a quoted empty field, so that it can be told

@@ -212,3 +212,13 @@ def test_stray_quote_costs_one_record(spark, monkeypatch):
         got = sorted((r.record_line, r.text) for r in feed.records(frame).collect())
         assert got == brute_force_records(lines)
         assert {1, 2, 3, 4, 6, 11, 14} <= {n for n, _ in got}
+
+
+def test_exported_files_stay_small(spark, tmp_path, monkeypatch):
+    from clicktrail.sources import csv_io
+
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    rows = spark.range(0, 35, 1, 1).selectExpr("id", "concat('line', chr(10), id) as text")
+    back = csv_io.export_roundtrip(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
