@@ -39,7 +39,7 @@ BAND_GROWTH = 1.35
 # Partitions of the domain to try for a set with too many empty parts.
 PARTITIONS = 6
 # Counters that tell rare features from common ones, and features ranked at a time.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 17
 RANKED = 1 << 18
 
 
