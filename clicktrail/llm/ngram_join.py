@@ -20,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.spans import LOWER, chunks, mix, ranges, running_hash, span_hash, symbols_of, word_hashes, word_spans
@@ -173,12 +173,14 @@ def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     same = sets.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     sets = saved(sets.join(same, ["n_shingles", "key_a", "key_b"], "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "set-copies")
     copies = sets.where("first_id < doc_id or n_shingles = 0").select("doc_id").distinct()
-    marks = with_rows(docs, copies, "doc_id", "left_anti").mapInArrow(lambda batches: _marks(batches, words, threshold), "mark long, doc_id long")
+    marks = with_rows(docs, copies, "doc_id", "left_anti").mapInArrow(lambda batches: _marks(batches, words, threshold), "mark long, doc_id long, size int")
 
     # Most marks belong to one document alone.  Marks are dealt out once, and only
-    # shared ones are written.
-    count = F.count(F.lit(1)).over(Window.partitionBy("mark"))
-    members = saved(marks.withColumn("n", count).where("n > 1"), "shared-marks")
+    # shared ones are written.  Similar documents share many marks, and those of the
+    # same documents find the same pairs, so all of these count as one.
+    sharing = Window.partitionBy("mark")
+    marks = marks.withColumns({"n": F.count(F.lit(1)).over(sharing), "sharers": F.bit_xor(F.xxhash64("doc_id")).over(sharing)})
+    members = saved(marks.where("n > 1").select(F.col("sharers").alias("mark"), "doc_id", "size", "n").distinct(), "shared-marks")
 
     features = with_rows(docs, saved(members.select("doc_id").distinct(), "compared-ids"), "doc_id", "left_semi")
     features = saved(features.mapInArrow(lambda batches: _features(batches, words), "doc_id long, features array<long>"), "compared-sets")
@@ -191,11 +193,11 @@ def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     # Crowded marks whose centres share marks with a better one take that instead,
     # so that a document has few centres to differ from.
     popular = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    centers = members.join(popular, "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id")).alias("best"))
-    centers = saved(centers.select("mark", "best.weight", F.col("best.doc_id").alias("center")), "mark-centres")
+    centers = members.join(popular, "doc_id").groupBy("mark").agg(F.max(F.struct("weight", "doc_id", "size")).alias("best"))
+    centers = saved(centers.select("mark", "best.weight", F.col("best.doc_id").alias("center"), F.col("best.size").alias("center_size")), "mark-centres")
     near = members.join(centers, "mark")
     crowds = _around_few(near.where(F.col("n") > CROWD))
-    stars = near.select("doc_id", "center").unionByName(crowds.select("doc_id", "center")).where("doc_id <> center")
+    stars = near.where(_fits("size", "center_size", threshold)).select("doc_id", "center").unionByName(crowds.select("doc_id", "center")).where("doc_id <> center")
     stars = saved(stars.select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct(), "star-pairs")
     starred = saved(_in_quarters(stars, features), "star-quarters")
     links = saved(_similar(starred, features, threshold), "star-links")
@@ -204,7 +206,7 @@ def _groups(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     crowded = apart.where(F.col("n") > CROWD).join(crowds, ["mark", "doc_id"]).where("doc_id <> center").select("center", "doc_id", "component").distinct()
     crowded = saved(_with_distance(crowded, starred, threshold), "crowded-documents")
     near, far = _pairs_around_centers(crowded.where("not far"), groups, features, threshold), _pairs_by_rare_features(crowded, features, threshold)
-    rest = _pairs(apart.where(F.col("n") <= CROWD)).unionByName(near).unionByName(far).distinct()
+    rest = _pairs(apart.where(F.col("n") <= CROWD), threshold).unionByName(near).unionByName(far).distinct()
     rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "other-pairs")
     links = saved(links.unionByName(_similar(_in_quarters(rest, features), features, threshold)), "links")
 
@@ -237,11 +239,17 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(mixed, "mark")
 
 
-def _pairs(apart: DataFrame) -> DataFrame:
-    """Pairs of different components that share a mark."""
-    one = apart.select("mark", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-    two = apart.select("mark", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    return one.join(two, "mark").where("a < b and component_a <> component_b").select("a", "b")
+def _fits(one: str, two: str, threshold: float) -> Column:
+    """Whether sets of these sizes can be similar, which at best one of them inside the other is."""
+    ratio = Fraction(str(threshold))
+    return F.least(one, two) * F.lit(ratio.denominator) >= F.greatest(one, two) * F.lit(ratio.numerator)
+
+
+def _pairs(apart: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different components that share a mark and can be similar."""
+    one, two = (apart.select("mark", F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("component", "size"))) for end in "ab")
+    met = one.join(two, "mark").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _fits("size_a", "size_b", threshold))
+    return met.select("a", "b")
 
 
 def _with_distance(crowd: DataFrame, starred: DataFrame, threshold: float) -> DataFrame:
@@ -263,6 +271,8 @@ def _pairs_by_rare_features(crowd: DataFrame, features: DataFrame, threshold: fl
     A set can lack ``(1 - threshold)`` of its features in a similar one.  Of one
     more than these, taken in an order that holds for all sets, both have at least
     one in common.  The order begins with the rarest features, which few share.
+    All that two sets share comes at or after the first feature they share, so that
+    one must leave enough ``left`` in both.
     """
     crowd = crowd.join(crowd.where("far").select("center").distinct(), "center", "left_semi")
     sets = with_rows(features, saved(crowd.select("doc_id").distinct(), "crowded-ids"), "doc_id", "left_semi")
@@ -270,15 +280,15 @@ def _pairs_by_rare_features(crowd: DataFrame, features: DataFrame, threshold: fl
     counts = np.zeros(COUNTERS, np.int64)
     counts[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
     shared, ratio = features.sparkSession.sparkContext.broadcast(counts), Fraction(str(threshold))
-    rarest = sets.mapInArrow(lambda batches: _rarest(batches, shared.value, ratio), "doc_id long, size int, feature long")
+    rarest = sets.mapInArrow(lambda batches: _rarest(batches, shared.value, ratio), "doc_id long, size int, left int, feature long")
 
     # As with marks, most of these belong to one component alone and are not written.
     around = Window.partitionBy("center", "feature")
     rows = crowd.join(rarest, "doc_id").withColumns({"low": F.min("component").over(around), "high": F.max("component").over(around), "sought": F.max("far").over(around)})
     rows = saved(rows.where("low < high and sought").drop("low", "high", "sought"), "rare-features")
-    one, two = (rows.select("center", "feature", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "component", "size", "far"))) for end in "ab")
-    fits = F.least("size_a", "size_b") * F.lit(ratio.denominator) >= F.greatest("size_a", "size_b") * F.lit(ratio.numerator)
-    met = one.where("far_a").join(two, ["center", "feature"]).where((F.col("component_a") != F.col("component_b")) & fits)
+    one, two = (rows.select("center", "feature", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "component", "size", "left", "far"))) for end in "ab")
+    enough = F.least("left_a", "left_b") * F.lit(ratio.numerator + ratio.denominator) >= (F.col("size_a") + F.col("size_b")) * F.lit(ratio.numerator)
+    met = one.where("far_a").join(two, ["center", "feature"]).where((F.col("component_a") != F.col("component_b")) & enough)
     return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
@@ -378,8 +388,9 @@ def _set_keys(batches, words):
 def _marks(batches, words, threshold):
     bands = Bands(threshold)
     for batch in chunks(batches):
-        rows, marks = signatures(*shingle_sets(batch.column("text"), words), bands)
-        yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), batch.column("doc_id").take(pa.array(rows))], ["mark", "doc_id"])
+        hashes, sizes = shingle_sets(batch.column("text"), words)
+        rows, marks = signatures(hashes, sizes, bands)
+        yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), batch.column("doc_id").take(pa.array(rows)), pa.array(sizes[rows], pa.int32())], ["mark", "doc_id", "size"])
 
 
 def _features(batches, words):
@@ -425,4 +436,6 @@ def _rarest(batches, counts, ratio):
         taken = sizes + (-sizes.astype(np.int64) * ratio.numerator // ratio.denominator) + 1
         chosen = ranges(np.cumsum(sizes) - sizes, taken)
         owner = np.repeat(np.arange(len(sizes)), taken)
-        yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(sizes[owner], pa.int32()), pa.array(features[chosen])], ["doc_id", "size", "feature"])
+        left = sizes[owner] - ranges(np.zeros(len(sizes), np.int64), taken)
+        columns = [ids.take(pa.array(owner)), pa.array(sizes[owner], pa.int32()), pa.array(left, pa.int32()), pa.array(features[chosen])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "left", "feature"])

@@ -3,6 +3,7 @@
 import random
 import re
 
+from clicktrail.llm import ngram_join
 from clicktrail.llm.ngram_join import link_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,3 +94,27 @@ def test_repeated_ids_lose_no_link(spark):
     rows = [(4, text(0)), (4, text(500)), (7, text(0) + " end"), (9, text(500) + " end"), (2, text(900)), (2, text(900))]
     got = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (2, 2), (4, 4), (4, 4), (7, 4), (9, 4)]
+
+
+def test_pairs_that_share_too_little_are_not_compared(spark):
+    """Sets around one centre that have 81 of 100 features in common are too different for 0.8."""
+    sets = [(i, [*range(81), *range(1000 * i + 1000, 1000 * i + 1019)]) for i in range(20)]
+    sets += [(50, [*range(81), *range(500, 519)]), (51, [*range(81), *range(500, 515), *range(600, 604)])]
+    crowd = spark.createDataFrame([(99, i, i, True) for i, _ in sets], "center long, doc_id long, component long, far boolean")
+    found = ngram_join._pairs_by_rare_features(crowd, spark.createDataFrame(sets, "doc_id long, features array<long>"), 0.8)
+    assert list(map(tuple, found.collect())) == [(50, 51)]
+
+
+def test_marks_of_the_same_documents_count_once(spark, monkeypatch):
+    """Two long copies share hundreds of marks, which all name the same pair."""
+    rows, save = {}, ngram_join.saved
+
+    def counted(df, name):
+        table = save(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(ngram_join, "saved", counted)
+    text = " ".join(f"w{i}" for i in range(900))
+    got = link_near_duplicates(spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string")).collect()
+    assert [r.component_id for r in got] == [1, 1] and rows["shared-marks"] == 2
