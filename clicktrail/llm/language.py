@@ -12,6 +12,7 @@ A text is labelled in chains of up to ``CHAIN`` words.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -187,6 +188,7 @@ def fit(labelled: DataFrame) -> Model | None:
 
     The sample has about ``SAMPLE_TEXTS`` texts of each language, of each its
     first ``SAMPLE_CHARS`` characters.  None if there is nothing to learn from.
+    One task learns from it, and only the model comes back.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -195,9 +197,14 @@ def fit(labelled: DataFrame) -> Model | None:
     share = F.coalesce(*[F.when(F.col("lang") == k, SAMPLE_TEXTS / n) for k, n in counts.items()])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
     sample = labelled.where(draw < share).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang")
-    rows = sample.limit(2 * SAMPLE_TEXTS * len(counts)).collect()
-    rows = sorted((r.text, r.lang) for r in rows if LETTER.search(r.text))
-    return train([r[0] for r in rows], [r[1] for r in rows]) if rows else None
+    learned = sample.limit(2 * SAMPLE_TEXTS * len(counts)).coalesce(1).mapInArrow(_learn, "model binary").collect()
+    return pickle.loads(learned[0].model) if learned else None
+
+
+def _learn(batches):
+    rows = sorted((r["text"], r["lang"]) for batch in batches for r in batch.to_pylist() if LETTER.search(r["text"]))
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train([r[0] for r in rows], [r[1] for r in rows]))])], ["model"])
 
 
 def identify(docs: DataFrame, model: Model | None, runs: bool = False) -> DataFrame:

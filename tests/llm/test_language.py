@@ -49,3 +49,10 @@ def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.fit(empty) is None
     assert language.identify(empty, None).collect() == []
+
+
+def test_a_task_learns_the_model(spark, monkeypatch):
+    """The calling process keeps its memory for other work."""
+    monkeypatch.setattr(language, "train", None)
+    model = language.fit(spark.createDataFrame([(1, "kira motu", "aa"), (2, "schung berein", "bb")], "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"]
