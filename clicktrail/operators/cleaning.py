@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clicktrail.config import PURCHASE, QualityConfig
 from clicktrail.functions.bots import is_crawler
 from clicktrail.functions.payload import canonical_payload, is_valid_json, parsed_payload, payload_revenue_number
-from clicktrail.operators.keys import enforce_primary_key
+from clicktrail.llm.store import saved, with_rows
+from clicktrail.operators.keys import enforce_primary_key, repeated_values
 
 
 def first_problem(raw: DataFrame, cfg: QualityConfig = QualityConfig()) -> DataFrame:
@@ -31,9 +32,16 @@ def first_problem(raw: DataFrame, cfg: QualityConfig = QualityConfig()) -> DataF
     # Accepted rows differ in file and line, so these name a row.
     place = F.struct("source_file", "source_line")
     same = F.struct("client_id", "clientId", F.unix_micros("ts").alias("ts"), "event_name", canonical_payload("event_data").alias("payload"))
-    rows = keyed.withColumn("_missing", missing).withColumn("_same", F.when(F.col("_missing").isNull(), F.sha2(F.to_json(same), 256)))
+    rows = keyed.withColumn("_missing", missing)
+    # Few rows agree even without their payloads, and only these are compared whole.
+    plain = ("client_id", "clientId", "ts", "event_name")
+    alike, compared = repeated_values(rows.where("_missing is null"), *plain), F.col("_missing").isNull()
+    if alike is not None:
+        rows = rows.withColumn("_hash", F.xxhash64(*plain)).join(alike.withColumn("_alike", F.lit(True)), "_hash", "left")
+        compared = compared & F.col("_alike").isNotNull()
+    rows = rows.withColumn("_same", F.when(compared, F.sha2(F.to_json(same), 256)))
     repeated = rows.where(F.col("_same").isNotNull()).groupBy("_same").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
-    rows = rows.join(repeated.where("_n > 1").drop("_n"), "_same", "left")
+    rows = with_rows(rows, saved(repeated.where("_n > 1").drop("_n"), "repeated-events"), "_same", "left")
 
     as_of = F.lit(cfg.as_of)
     out_of_range = (F.col("ts") > as_of + F.lit(cfg.future_tolerance)) | (F.col("ts") < as_of - F.lit(cfg.past_tolerance))
