@@ -141,23 +141,26 @@ def attribute_purchases(
     slicer: TimeSlicer = DEFAULT_SLICER,
     with_key: bool = False,
     kept: DataFrame | None = None,
+    last_date=None,
 ) -> DataFrame:
     """One row per kept purchase with its first-click and last-click channel.
 
     ``run_date`` keeps only purchases of that UTC day (touches may lie on
-    earlier days); ``None`` attributes every day.  ``with_key`` adds the
-    event key (``pkey``) of the kept purchase event.  ``kept`` supplies the
-    kept purchases when they were de-duplicated over a wider set of events.
+    earlier days), or of the days up to ``last_date``; ``None`` attributes every
+    day.  ``with_key`` adds the event key (``pkey``) of the kept purchase event.
+    ``kept`` supplies the kept purchases when they were de-duplicated over a
+    wider set of events.
     """
     if lookback < timedelta(0):
         raise ValueError("lookback must not be negative")
     events = touch_events(staged)
     kept = kept_purchases(staged) if kept is None else kept
     if run_date is not None:
-        kept = kept.where(F.col("purchase_date") == F.lit(run_date))
-        # Only these days can hold a touch of the run day's purchases.
-        midnight = datetime.combine(run_date, time(0), tzinfo=timezone.utc)
-        events = events.where((F.col("ts") >= F.lit(midnight - lookback)) & (F.col("ts") < F.lit(midnight + timedelta(days=1))))
+        last_date = last_date or run_date
+        kept = kept.where(F.col("purchase_date").between(F.lit(run_date), F.lit(last_date)))
+        # Only these days can hold a touch of the purchases.
+        midnight, end = (datetime.combine(day, time(0), tzinfo=timezone.utc) for day in (run_date, last_date + timedelta(days=1)))
+        events = events.where((F.col("ts") >= F.lit(midnight - lookback)) & (F.col("ts") < F.lit(end)))
     per_time = per_time_channels(events)
     lasts = per_time.select(CLIENT, F.col("ts").alias("purchase_ts"), "last_click_channel")
     with_last = kept.join(lasts, [CLIENT, "purchase_ts"], "left")

@@ -47,7 +47,8 @@ def calendar(spark, start, end) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
 
 
-def _in_days(start, end):
+def in_days(start, end) -> Column:
+    """Whether ``ts`` lies in the UTC days from ``start`` to ``end``; the range reaches the Parquet scan."""
     lo = datetime.combine(start, time(0), tzinfo=UTC)
     hi = datetime.combine(end, time(0), tzinfo=UTC) + timedelta(days=1)
     return (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))
@@ -57,7 +58,7 @@ def raw_day_figures(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Raw-side figures per UTC day: volume, latest time, raw revenue, bots."""
     rows = raw.where(F.col("ts").isNotNull())
     if start is not None:
-        rows = rows.where(_in_days(start, end))
+        rows = rows.where(in_days(start, end))
     revenue = F.when(F.col("event_name") == F.lit(PURCHASE), payload_revenue(parsed_payload("event_data")))
     return rows.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("raw_event_count"),
@@ -96,11 +97,16 @@ def health_rows(days: DataFrame, raw_figures: DataFrame, attr_figures: DataFrame
 
 def daily_health(raw: DataFrame, attribution: DataFrame, start, end, as_of: datetime) -> DataFrame:
     """One health row per day from ``start`` to ``end``, also for empty days."""
-    days = calendar(raw.sparkSession, start, end)
+    return reconciled_days(raw_day_figures(raw, start, end), attribution, start, end, as_of)
+
+
+def reconciled_days(raw_figures: DataFrame, attribution: DataFrame, start, end, as_of: datetime) -> DataFrame:
+    """``daily_health`` from the ``raw_day_figures`` of these days, or of more."""
+    days = calendar(raw_figures.sparkSession, start, end)
     attr = attributed_day_figures(
         attribution.where((F.col("purchase_date") >= F.lit(start)) & (F.col("purchase_date") <= F.lit(end)))
     )
-    return health_rows(days, raw_day_figures(raw, start, end), attr, as_of)
+    return health_rows(days, raw_figures, attr, as_of)
 
 
 def health_dashboard(health: DataFrame, n: int = 30) -> DataFrame:

@@ -53,8 +53,17 @@ def refresh_sessions(
         day_events(staged, run_date).where(F.col("unified_client").isNotNull()).select("unified_client").distinct()
     )
     history = staged.join(affected, "unified_client", "left_semi")
-    fresh = session_metrics(history, gap, False, slicer).withColumn("last_updated_date", F.lit(today).cast("date"))
-    kept = store.join(affected, "unified_client", "left_anti")
+    return _with_sessions(store, session_metrics(history, gap, False, slicer), affected, today)
+
+
+def replace_sessions(store: DataFrame, sessions: DataFrame, visitors: DataFrame, today) -> DataFrame:
+    """``refresh_sessions`` with the day's ``visitors`` and their ``sessions`` at hand; those of others are not taken."""
+    return _with_sessions(store, sessions.join(visitors, "unified_client", "left_semi"), visitors, today)
+
+
+def _with_sessions(store: DataFrame, sessions: DataFrame, visitors: DataFrame, today) -> DataFrame:
+    fresh = sessions.withColumn("last_updated_date", F.lit(today).cast("date"))
+    kept = store.join(visitors, "unified_client", "left_anti")
     return kept.select(*SESSION_STORE_COLUMNS).unionByName(fresh.select(*SESSION_STORE_COLUMNS))
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from clicktrail import config
 from clicktrail.config import UTC
-from clicktrail.operators import attribution, monitoring, stores
+from clicktrail.llm.store import saved
+from clicktrail.operators import attribution, monitoring, sessions, stores
 from clicktrail.plans.common import raw_events
 from clicktrail.operators.staging import stage_events
 from clicktrail.sources.tables import (
@@ -122,15 +123,37 @@ def midnight_after(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(0), tzinfo=UTC)
 
 
-def run_day(wh: Warehouse, run_date: date, as_of: datetime, today: date, start: list[int]) -> list[int]:
+@dataclass(frozen=True)
+class EventFigures:
+    """What the events say about the days of a job; it does not depend on the stored tables."""
+
+    visitors: DataFrame  # event_date and unified_client of the visitors seen each day
+    sessions: DataFrame  # all sessions of these visitors
+    purchases: DataFrame  # the attributed purchases of the days
+    raw_figures: DataFrame  # the raw side of the health rows
+
+
+def event_figures(raw: DataFrame, days: list[date]) -> EventFigures:
+    """Work out the figures of all ``days`` together, so that the history is read once for a job."""
+    staged, first, last = stage_events(raw), min(days), max(days)
+    seen = staged.where(monitoring.in_days(first, last) & F.col("event_date").isin(days) & F.col("unified_client").isNotNull())
+    visitors = saved(seen.select("event_date", "unified_client").distinct(), "visitors")
+    history = staged.join(visitors.select("unified_client").distinct(), "unified_client", "left_semi")
+    return EventFigures(
+        visitors,
+        saved(sessions.session_metrics(history), "sessions"),
+        saved(attribution.attribute_purchases(staged, first, last_date=last), "purchases"),
+        saved(monitoring.raw_day_figures(raw, first, last), "raw_figures"),
+    )
+
+
+def run_day(wh: Warehouse, run_date: date, as_of: datetime, today: date, start: list[int], found: EventFigures) -> list[int]:
     """One daily run from the store versions ``start``; returns the versions it wrote."""
-    sessions, attributed, log = (wh.at(name, version) for name, version in zip(wh.NAMES, start))
-    raw = wh.events()
-    staged = stage_events(raw)
-    written = [wh.tables[SESSION_STORE].commit(stores.refresh_sessions(sessions, staged, run_date, today))]
-    fresh = attribution.attribute_purchases(staged, run_date)
-    written.append(wh.tables[ATTRIBUTION_STORE].commit(stores.upsert_attribution(attributed, fresh, run_date, today)))
-    health = monitoring.daily_health(raw, wh.at(ATTRIBUTION_STORE, written[1]), run_date, run_date, as_of)
+    stored, attributed, log = (wh.at(name, version) for name, version in zip(wh.NAMES, start))
+    visitors = found.visitors.where(F.col("event_date") == F.lit(run_date)).select("unified_client")
+    written = [wh.tables[SESSION_STORE].commit(stores.replace_sessions(stored, found.sessions, visitors, today))]
+    written.append(wh.tables[ATTRIBUTION_STORE].commit(stores.upsert_attribution(attributed, found.purchases, run_date, today)))
+    health = monitoring.reconciled_days(found.raw_figures, wh.at(ATTRIBUTION_STORE, written[1]), run_date, run_date, as_of)
     return [*written, wh.tables[HEALTH_LOG].commit(stores.upsert_health(log, health))]
 
 
@@ -148,13 +171,15 @@ def run_days(wh: Warehouse, days: dict[date, tuple[datetime, date]], name: str)
     earlier = [r.after for day, r in runs.items() if day < first]
     later = [r.before for day, r in runs.items() if day >= first]
     state = earlier[-1] if earlier else later[0] if later else [0] * len(wh.NAMES)
-    for day in sorted({*days, *(d for d in runs if d >= first)}):
+    order, found = sorted({*days, *(d for d in runs if d >= first)}), None
+    for day in order:
         done = runs.get(day)
         if done and done.job == job and done.before == state:
             state = done.after
             continue
         as_of, today = days.get(day) or (done.as_of, done.today)
-        after = run_day(wh, day, as_of, today, state)
+        found = found or event_figures(wh.events(), [d for d in order if d >= day])
+        after = run_day(wh, day, as_of, today, state, found)
         wh.record(Run(day, as_of, today, job, state, after))
         state = after
     wh.finish(job)

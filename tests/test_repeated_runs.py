@@ -64,6 +64,14 @@ def test_stopped_backfill_resumes_at_the_unfinished_day(spark, tables, monkeypat
     assert ran == [7, 8, 8]
 
 
+def test_backfill_attributes_all_its_days_at_once(spark, tables, monkeypatch):
+    """The work on the history does not grow with the number of days."""
+    calls, real = [], attribution.attribute_purchases
+    monkeypatch.setattr(daily.attribution, "attribute_purchases", lambda *args, **kw: calls.append(args) or real(*args, **kw))
+    daily.backfill_days(spark, tables, dt.date(2025, 3, 6), DAY)
+    assert len(calls) == 1
+
+
 def tables_of(spark, root, out):
     wh = daily.Warehouse(spark, root, out)
     return [sorted(map(repr, wh.current(name).collect())) for name in wh.NAMES]
