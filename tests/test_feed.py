@@ -214,6 +214,12 @@ def test_stray_quote_costs_one_record(spark, monkeypatch):
         assert {1, 2, 3, 4, 6, 11, 14} <= {n for n, _ in got}
 
 
+def test_quotes_are_searched_once_for_each_line(spark):
+    frame = spark.createDataFrame([("f.csv", 1, "a,b"), ("f.csv", 2, "1,x")], "file_name string, line_no long, line string")
+    plan = feed.records(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan.upper()
+
+
 def test_exported_files_stay_small(spark, tmp_path, monkeypatch):
     from clicktrail.sources import csv_io
 
