@@ -88,6 +88,13 @@ def test_revenue(spark, payload, name, expected):
     assert (got is None and expected is None) or got == expected
 
 
+def test_many_rows_are_dealt_to_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows, slicer = spark.range(10), TimeSlicer(task_rows=100)
+    assert slicer.dealt(rows, 100 * cores, "id") is rows
+    assert slicer.dealt(rows, 100 * cores + 1, "id").rdd.getNumPartitions() == cores + 1
+
+
 def _session_rows():
     return [
         dict(client_id="a", ts=t("2025-03-01 10:00:00"), event_name="page_viewed", event_data='{"utm_source":"zeta"}', user_agent="iPhone"),
