@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import ADD_TO_CART, CHECKOUT_STARTED, EMAIL_LEFT, PAGE_VIEW, PURCHASE, SESSION_GAP
+from clicktrail.llm.store import saved
 from clicktrail.operators.sessions import CLIENT, assign_sessions
 from clicktrail.operators.slices import DEFAULT_SLICER, TimeSlicer
 
@@ -28,7 +29,8 @@ def purchase_moments(staged: DataFrame, gap: timedelta = SESSION_GAP, slicer: Ti
     session that never pauses does not fill one task.
     """
     session = [CLIENT, "session_id"]
-    tagged = assign_sessions(staged, gap, slicer, keep=("channel", "device"))
+    # Written once, as finding the sessions costs far more than reading them again.
+    tagged = saved(assign_sessions(staged, gap, slicer, keep=("channel", "device")), "session-events")
     named = lambda name: F.count_if(F.col("event_name") == name)
     moments = tagged.groupBy(*session, "ts").agg(F.count(F.lit(1)).alias("events"), *[named(name).alias(c) for c, name in COUNTED.items()])
     moments = slicer.slice_of(moments, [CLIENT], "ts")

@@ -11,6 +11,11 @@ from clicktrail.operators.slices import TimeSlicer
 from clicktrail.plans import analytics
 
 
+def test_sessions_are_found_once(spark):
+    plan = analytics.purchase_training_set(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "session-events" in plan and "web_events" not in plan
+
+
 def test_moments_equal_a_plain_count(spark):
     staged = analytics.staged(spark, data_dir("sf0.001"))
     talks, want, bought_before = defaultdict(list), {}, defaultdict(int)
