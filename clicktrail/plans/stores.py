@@ -120,7 +120,9 @@ def stitch_client_ids(spark: SparkSession, root: str) -> DataFrame:
 def derive_event_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Key all loaded and newly delivered events by their content; written."""
     loaded = raw_events(spark, root)
-    delivered = feed.conform_raw_events(feed.combine_daily_files(read_table(spark, root, FEED_LINES))).select(*loaded.columns)
+    # Written once, as parsing costs far more than reading the events again.
+    delivered = materialize(spark, feed.conform_raw_events(feed.combine_daily_files(read_table(spark, root, FEED_LINES))), "delivered_records")
+    delivered = delivered.select(*loaded.columns)
     return materialize(spark, keys.derive_event_keys(loaded.unionByName(delivered)), "keyed_events", out)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -46,6 +47,19 @@ def test_keys_name_content_and_occurrence(spark, folder):
     assert {(place(r), r.event_key) for r in more.collect()} == {(p, r.event_key) for p, r in got.items()}
 
 
+def test_keyed_rows_move_once(spark):
+    rows = [(f"k{i}", "c", None, None, dt.datetime(2025, 3, 1), "page_viewed", None, None, None, "a.csv", i) for i in range(20)]
+    raw = spark.createDataFrame(rows, "pkey string, client_id string, page_url string, referrer string, ts timestamp, event_name string, event_data string, user_agent string, clientId string, source_file string, source_line long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = keys.derive_event_keys(raw)._jdf.queryExecution().explainString(formatted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)]
+    assert sum(n >= len(keys.RAW_COLUMNS) - 1 for n in widths) == 1
+
+
 def plain_problems(rows):
     """The rules one after the other, each over the rows that are left."""
     as_of, problems, left = dt.datetime(2025, 3, 9), {}, sorted(enumerate(rows), key=lambda r: place(r[1]))
