@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.config import ATTRIBUTION_LOOKBACK, SESSION_GAP
+from clicktrail.llm.store import saved
 from clicktrail.operators import attribution, sessions
 from clicktrail.operators.keys import RAW_COLUMNS
 from clicktrail.operators.staging import stage_events
@@ -135,13 +136,16 @@ def attribution_sink(
             .distinct()
         )
         purchases_all = stage_events(all_raw.where(F.col("event_name") == F.lit("checkout_completed")))
-        kept = attribution.kept_purchases(purchases_all)
+        # Written once, as finding them reads the events of all buckets.
+        kept = saved(attribution.kept_purchases(purchases_all), "kept-purchases")
         tx_clients = kept.join(batch_tx, "transaction_id", "left_semi").select("unified_client")
         touched = batch_clients.unionByName(tx_clients).distinct().checkpoint()
         buckets = [r[0] for r in touched.select(visitor_bucket(F.col("unified_client"))).distinct().collect()]
         staged_touched = stage_events(all_raw.where(F.col("_bucket").isin(buckets))).join(
             touched, "unified_client", "left_semi"
         )
+        # Written once, without what attribution does not read.
+        staged_touched = saved(staged_touched.where("ts is not null").select("pkey", "unified_client", "ts", "channel"), "touched-events")
         kept_touched = kept.join(touched, "unified_client", "left_semi")
         fresh = attribution.attribute_purchases(staged_touched, lookback=lookback, kept=kept_touched)
         prev = table.latest()
