@@ -69,6 +69,24 @@ def words_of(texts: pa.Array) -> Words:
     return Words(first, word_hashes(data, starts, ends), features)
 
 
+def words_in_parts(texts: list[str], size: int = 200) -> Words:
+    """``words_of`` for many texts, some at a time, so that little more than the features takes memory."""
+    first, hashes, joined = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], []
+    for at in range(0, len(texts), size):
+        # Features of short words reach into the text before.
+        lead = min(at, 1)
+        part = words_of(pa.array(texts[at - lead : at + size], pa.string()))
+        skip = part.first[lead]
+        first.append(part.first[lead + 1 :] - skip + first[-1][-1])
+        hashes.append(part.hashes[skip:])
+        joined = joined or [([], []) for _ in part.features]
+        for (features, begins), (feature, begin) in zip(joined, part.features):
+            start = np.append(begin, len(feature))[skip]
+            begins.append((begin[skip:] - start + sum(map(len, features))).astype(np.int32))
+            features.append(feature[start:].astype(np.int32))
+    return Words(np.concatenate(first), np.concatenate(hashes), [(np.concatenate(x), np.concatenate(y)) for x, y in joined])
+
+
 @dataclass
 class Model:
     languages: list[str]
@@ -140,7 +158,7 @@ def train(texts: list[str], languages: list[str], rounds: int = 6, rate: float =
     """
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
-    words = words_of(pa.array(texts, pa.string()))
+    words = words_in_parts(texts)
     truth = np.repeat([names.index(x) for x in languages], np.diff(words.first))
     lexicon: set[int] = set()
     for k in range(len(names)):

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from clicktrail.llm import language
 
@@ -56,3 +57,15 @@ def test_a_task_learns_the_model(spark, monkeypatch):
     monkeypatch.setattr(language, "train", None)
     model = language.fit(spark.createDataFrame([(1, "kira motu", "aa"), (2, "schung berein", "bb")], "doc_id long, text string, lang string"))
     assert model.languages == ["aa", "bb"]
+
+
+def test_training_words_take_memory_for_some_texts_at_a_time(monkeypatch):
+    rng = random.Random(4)
+    texts = [text(rng, rng.choice("abc") * 2, rng.randint(1, 9)) for _ in range(50)]
+    whole, sizes, once = language.words_of(pa.array(texts)), [], language.words_of
+    monkeypatch.setattr(language, "words_of", lambda part: sizes.append(len(part)) or once(part))
+    words = language.words_in_parts(texts, size=7)
+    assert max(sizes) == 8
+    assert (words.first == whole.first).all() and (words.hashes == whole.hashes).all()
+    for (feature, begin), (same, start) in zip(words.features, whole.features, strict=True):
+        assert (feature == same).all() and (begin == start).all()
